@@ -9,21 +9,43 @@ alone multiplies the number before it, exactly as if it were glued to it.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _unit_alternation(units: dict[str, int]) -> str:
-    return "|".join(re.escape(u) for u in sorted(units, key=len, reverse=True))
+def raw_tokens(value: Column) -> Column:
+    """Space-separated tokens without empty ones and without arrow tokens.
+
+    Splitting on a single space takes the JVM's non-regex fast path, and the
+    usual lone ``->`` token is removed with a built-in; the array lambda
+    runs only for the rare line with an arrow glued into a token.
+    """
+    common = F.array_remove(F.array_remove(F.split(value, " "), ""), "->")
+    glued_arrow = F.array_join(common, " ").contains("->")
+    return F.when(glued_arrow, F.filter(common, lambda x: ~x.contains("->"))).otherwise(common)
+
+
+def glue_units(raw: Column, units: dict[str, int]) -> Column:
+    """Attach each lone unit token to the token before it.
+
+    ``raw`` must be a column reference (a materialised array), since the
+    lambdas index into it once per element. Lines without a lone unit
+    token skip the lambdas.
+    """
+    unit_names = list(units)
+    n = F.size(raw)
 
+    def is_unit(c: Column) -> Column:
+        return c.isin(*unit_names)
 
-def tokens(value: Column, units: dict[str, int]) -> Column:
-    """Array of the line's tokens, arrows dropped and lone units glued on."""
-    no_arrows = F.regexp_replace(value, r"[^ ]*->[^ ]*", " ")
-    glued = F.regexp_replace(no_arrows, rf" +({_unit_alternation(units)})(?= |$)", "$1")
-    return F.split(F.trim(glued), " +")
+    has_unit = None
+    for u in unit_names:
+        test = F.array_contains(raw, u)
+        has_unit = test if has_unit is None else (has_unit | test)
+    glued = F.transform(raw, lambda x, i: F.concat(
+        x, F.when((i + 1 < n) & is_unit(F.get(raw, i + 1)), F.get(raw, i + 1)).otherwise(F.lit(""))))
+    slow = F.filter(glued, lambda x, i: ~((i > 0) & is_unit(F.get(raw, i))))
+    return F.when(has_unit, slow).otherwise(raw)
 
 
 def timestamp_of(date_tok: Column, time_tok: Column) -> Column:
@@ -49,15 +71,16 @@ def endpoint_ok(tok: Column) -> Column:
 
 def quantity_of(tok: Column, units: dict[str, int]) -> Column:
     """Whole number, or a decimal followed by a unit; scaled and truncated."""
-    alt = _unit_alternation(units)
-    shape_ok = tok.rlike(rf"^(\d+|\d+(\.\d+)?({alt}))$")
-    number = F.regexp_extract(tok, r"^(\d+(\.\d+)?)", 1).try_cast("decimal(38,10)")
-    unit = F.regexp_extract(tok, rf"({alt})$", 1)
-    factor = F.lit(1)
+    last = F.substring(tok, -1, 1)
+    factor = F.lit(None).cast("bigint")
     for name, mult in units.items():
-        factor = F.when(unit == name, F.lit(mult)).otherwise(factor)
-    scaled = F.floor(F.try_multiply(number, factor.cast("decimal(20,0)")))
-    return F.when(shape_ok, scaled.try_cast("bigint"))
+        factor = F.when(last == name, F.lit(mult)).otherwise(factor)
+    has_unit = factor.isNotNull()
+    number = F.when(has_unit, F.substring(tok, 1, F.length(tok) - 1)).otherwise(tok)
+    shape_ok = F.when(has_unit, number.rlike(r"^\d+(\.\d+)?$")).otherwise(number.rlike(r"^\d+$"))
+    plain = number.try_cast("bigint")
+    scaled = F.floor(F.try_multiply(number.try_cast("decimal(38,10)"), factor.cast("decimal(20,0)"))).try_cast("bigint")
+    return F.when(shape_ok, F.when(has_unit, scaled).otherwise(plain))
 
 
 def whole_number(tok: Column) -> Column:

@@ -43,40 +43,47 @@ def parse_flow_lines(lines: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFram
     columns stay null.
     """
     units = dict(cfg.units)
-    tok = T.tokens(F.col("value"), units)
-    step1 = lines.select("source_file", "value", tok.alias("_tok"))
+    step0 = lines.select("source_file", "value", T.raw_tokens(F.col("value")).alias("_raw"))
+    step1 = step0.select("source_file", "value", T.glue_units(F.col("_raw"), units).alias("_tok"))
     t = [F.get(F.col("_tok"), i) for i in range(9)]
-    n = F.size("_tok")
-    start_ts = T.timestamp_of(t[0], t[1])
-    duration_ms = T.duration_ms_of(t[2])
-    packets = T.quantity_of(t[6], units)
-    bytes_ = T.quantity_of(t[7], units)
+    # Typed candidates first, the verdict from them next: each field
+    # expression is evaluated once per line.
+    step2 = step1.select(
+        "source_file", "value",
+        F.size("_tok").alias("_n"),
+        T.timestamp_of(t[0], t[1]).alias("_start_ts"),
+        T.duration_ms_of(t[2]).alias("_duration_ms"),
+        t[3].alias("_protocol"),
+        (T.endpoint_ok(t[4]) & T.endpoint_ok(t[5])).alias("_ep_ok"),
+        t[4].alias("_src"), t[5].alias("_dst"),
+        T.quantity_of(t[6], units).alias("_packets"),
+        T.quantity_of(t[7], units).alias("_bytes"),
+        T.whole_number(t[8]).alias("_flows"),
+    )
+    n = F.col("_n")
     reason = (F.when(~n.isin(8, 9), F.lit("token_count"))
-              .when(start_ts.isNull(), F.lit("timestamp"))
-              .when(duration_ms.isNull(), F.lit("duration"))
-              .when(~(T.endpoint_ok(t[4]) & T.endpoint_ok(t[5])), F.lit("endpoint"))
-              .when(packets.isNull() | bytes_.isNull(), F.lit("quantity")))
-    step2 = step1.select("source_file", "value", reason.alias("reject_reason"), "_tok",
-                         start_ts.alias("_start_ts"), duration_ms.alias("_duration_ms"),
-                         packets.alias("_packets"), bytes_.alias("_bytes"))
+              .when(F.col("_start_ts").isNull(), F.lit("timestamp"))
+              .when(F.col("_duration_ms").isNull(), F.lit("duration"))
+              .when(~F.col("_ep_ok"), F.lit("endpoint"))
+              .when(F.col("_packets").isNull() | F.col("_bytes").isNull(), F.lit("quantity")))
+    step3 = step2.select("*", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    tk = [F.get(F.col("_tok"), i) for i in range(9)]
 
     def keep(c):
         return F.when(ok, c)
 
-    parsed = step2.select(
+    parsed = step3.select(
         "source_file", "value", "reject_reason",
         keep(F.col("_start_ts")).alias("start_ts"),
         keep(F.col("_duration_ms")).alias("duration_ms"),
-        keep(tk[3]).alias("protocol"),
-        keep(F.substring_index(tk[4], ":", 1)).alias("src_ip"),
-        keep(F.substring_index(tk[4], ":", -1)).alias("src_port"),
-        keep(F.substring_index(tk[5], ":", 1)).alias("dst_ip"),
-        keep(F.substring_index(tk[5], ":", -1)).alias("dst_port"),
+        keep(F.col("_protocol")).alias("protocol"),
+        keep(F.substring_index("_src", ":", 1)).alias("src_ip"),
+        keep(F.substring_index("_src", ":", -1)).alias("src_port"),
+        keep(F.substring_index("_dst", ":", 1)).alias("dst_ip"),
+        keep(F.substring_index("_dst", ":", -1)).alias("dst_port"),
         keep(F.col("_packets")).alias("packets"),
         keep(F.col("_bytes")).alias("bytes"),
-        keep(F.when(F.size("_tok") == 9, T.whole_number(tk[8]))).alias("flows"),
+        keep(F.when(n == 9, F.col("_flows"))).alias("flows"),
     )
     return fence(parsed)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.operators.parse import monitored_lines, parse_flow_lines, valid_flows
@@ -15,9 +16,24 @@ def lines_of(tables: FlowLogTables, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
     return selected_lines(tables.lines, tables.listing, cfg)
 
 
+def spread_for_parsing(lines: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than cores.
+
+    A large table has many row groups and so many scan tasks; a small one
+    may arrive as one or two splits, which would leave the parser on one
+    core. Only then are the (already filtered) lines hash-distributed; the
+    hash of the line keeps a retried task's output identical.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, F.xxhash64("source_file", "value"))
+
+
 def parsed_of(tables: FlowLogTables, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
     """Parsed monitored lines of selected files: flows and rejects together."""
-    return parse_flow_lines(monitored_lines(lines_of(tables, cfg), cfg), cfg)
+    monitored = spread_for_parsing(monitored_lines(lines_of(tables, cfg), cfg), tables.lines)
+    return parse_flow_lines(monitored, cfg)
 
 
 def flows_of(tables: FlowLogTables, cfg: FlowDefaults = DEFAULTS) -> DataFrame:

@@ -119,3 +119,166 @@ def committed_results(spark, base_dir):
     prof = profile_flows(flows_of(t))
     return (prof.join(names, "source_file", "left_semi")
             .select(*KEY, "fwd_flows", "bwd_flows", "fwd_bytes", "bwd_bytes"))
+
+
+# --- exports ----------------------------------------------------------------
+
+def profile_csv_rows(spark, base_dir):
+    from flowlens.sinks.csv_export import profile_csv_rows as render
+    return render(profile(spark, base_dir))
+
+
+# --- input quality ------------------------------------------------------------
+
+def reject_reason_counts(spark, base_dir):
+    from flowlens.operators.quality import reject_reason_counts as op
+    return op(parsed_of(_tables(spark, base_dir)))
+
+
+def repeated_flow_records(spark, base_dir):
+    from flowlens.operators.quality import repeated_flow_records as op
+    return op(parsed_of(_tables(spark, base_dir)))
+
+
+def ingest_quality_report(spark, base_dir):
+    from flowlens.operators.quality import ingest_quality_report as op
+    t = _tables(spark, base_dir)
+    return op(selected_files(t.listing), lines_of(t), parsed_of(t))
+
+
+def duplicate_input_files(spark, base_dir):
+    from flowlens.operators.quality import duplicate_input_files as op
+    return op(lines_of(_tables(spark, base_dir)))
+
+
+# --- traffic rollups -----------------------------------------------------------
+
+def zone_minute_totals(spark, base_dir):
+    from flowlens.operators.traffic import zone_minute_totals as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+def host_hour_rollup(spark, base_dir):
+    from flowlens.operators.traffic import host_hour_rollup as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+def protocol_mix(spark, base_dir):
+    from flowlens.operators.traffic import protocol_mix as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def network_minute_series(spark, base_dir):
+    from flowlens.operators.traffic import network_minute_series as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def traffic_cube(spark, base_dir):
+    from flowlens.operators.traffic import traffic_cube as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def top_talkers(spark, base_dir):
+    from flowlens.operators.traffic import top_talkers as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+def host_pair_traffic(spark, base_dir):
+    from flowlens.operators.traffic import host_pair_traffic as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def subnet_traffic_matrix(spark, base_dir):
+    from flowlens.operators.traffic import subnet_traffic_matrix as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def prefix_match_volume(spark, base_dir):
+    """Traffic of flows whose source or destination starts with a marker."""
+    from dataclasses import replace
+
+    from flowlens.functions.markers import is_monitored
+    cfg = replace(DEFAULTS, match="prefix")
+    flows = flows_of(_tables(spark, base_dir))
+    kept = flows.where(is_monitored("src_ip", cfg.markers, "prefix") | is_monitored("dst_ip", cfg.markers, "prefix"))
+    return profile_flows(kept, cfg).select(*KEY, "fwd_flows", "bwd_flows", "fwd_bytes", "bwd_bytes")
+
+
+# --- peers and security ----------------------------------------------------------
+
+def distinct_peers(spark, base_dir):
+    from flowlens.operators.peers import distinct_peers as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def scan_candidates(spark, base_dir):
+    from flowlens.operators.peers import scan_candidates as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def first_seen_peers(spark, base_dir):
+    from flowlens.operators.peers import first_seen_peers as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def inner_service_ports(spark, base_dir):
+    from flowlens.operators.peers import inner_service_ports as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def incident_traffic(spark, base_dir):
+    from flowlens.operators.peers import incident_traffic as op
+    t = _tables(spark, base_dir)
+    return op(flows_of(t), t.labels)
+
+
+# --- host time series -----------------------------------------------------------
+
+def host_activity_sessions(spark, base_dir):
+    from flowlens.operators.hosts import host_activity_sessions as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+def host_traffic_anomaly(spark, base_dir):
+    from flowlens.operators.hosts import host_traffic_anomaly as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+# --- capture files ----------------------------------------------------------------
+
+def delivery_latency(spark, base_dir):
+    from flowlens.operators.capture import delivery_latency as op
+    return op(selected_files(_tables(spark, base_dir).listing))
+
+
+def capture_gaps(spark, base_dir):
+    from flowlens.operators.capture import capture_gaps as op
+    return op(selected_files(_tables(spark, base_dir).listing))
+
+
+def collector_volume(spark, base_dir):
+    from flowlens.operators.capture import collector_volume as op
+    t = _tables(spark, base_dir)
+    return op(selected_files(t.listing), lines_of(t), flows_of(t))
+
+
+# --- approximate summaries and graph ------------------------------------------------
+
+def distinct_peers_approx(spark, base_dir):
+    from flowlens.operators.approx import distinct_peers_approx as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def flow_size_quantiles_approx(spark, base_dir):
+    from flowlens.operators.approx import flow_size_quantiles_approx as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def heavy_hitters_approx(spark, base_dir):
+    from flowlens.operators.approx import heavy_hitters as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def host_graph_components(spark, base_dir):
+    from flowlens.operators.graph import host_graph_components as op
+    return op(flows_of(_tables(spark, base_dir)))
