@@ -282,3 +282,40 @@ def heavy_hitters_approx(spark, base_dir):
 def host_graph_components(spark, base_dir):
     from flowlens.operators.graph import host_graph_components as op
     return op(flows_of(_tables(spark, base_dir)))
+
+
+# --- whole jobs, run into a fresh folder under the checkpoint folder ---------------
+
+def flow_logs_to_zone_files(spark, base_dir):
+    from flowlens.plans.jobs import export_zone_files
+    from flowlens.session import run_folder
+    from flowlens.sinks.zone_files import read_zone_files
+    out = run_folder(spark, "zone-files")
+    export_zone_files(_tables(spark, base_dir), out)
+    return read_zone_files(spark, out)
+
+
+def _table_run(spark, base_dir, with_ledger: bool):
+    from flowlens.plans.jobs import resume_into_table
+    from flowlens.session import run_folder
+    from flowlens.sinks.results_table import ParquetResultsTable
+    t = _tables(spark, base_dir)
+    folder = run_folder(spark, "results-table")
+    table = ParquetResultsTable(f"{folder}/results")
+    audit = f"{folder}/audit"
+    rows = resume_into_table(spark, t, table, audit, ledger=t.ledger if with_ledger else None)
+    return rows, audit
+
+
+def flow_logs_to_results_table(spark, base_dir):
+    return _table_run(spark, base_dir, with_ledger=False)[0]
+
+
+def resume_after_failure(spark, base_dir):
+    return _table_run(spark, base_dir, with_ledger=True)[0]
+
+
+def ingest_audit(spark, base_dir):
+    from flowlens.sinks.audit import read_audit
+    _, audit = _table_run(spark, base_dir, with_ledger=False)
+    return read_audit(spark, audit)

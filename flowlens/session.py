@@ -42,3 +42,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's outputs, under the cluster's checkpoint folder.
+
+    The checkpoint folder is shared storage every executor can reach, so
+    job outputs written there survive a lost executor. Raises if the session
+    names none.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    return f"{base.rstrip('/')}/flowlens-runs/{name}-{uuid.uuid4().hex[:12]}"
