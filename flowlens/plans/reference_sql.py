@@ -151,7 +151,12 @@ def _metric_sql(a: str, d: str) -> str:
     ])
 
 
-def _profile_sql(per_file: bool) -> str:
+def profile_over_flows_sql(flows_cte: str, per_file: bool = True) -> str:
+    """The profile over a caller's ``flows`` CTE (columns as in PARSED_FLOWS_CTE's flows)."""
+    return _profile_sql(per_file, flows_cte)
+
+
+def _profile_sql(per_file: bool, flows_cte: str | None = None) -> str:
     fc = "source_file," if per_file else ""
     tail = _PROFILE_TAIL.format(
         file_col=fc,
@@ -163,7 +168,7 @@ def _profile_sql(per_file: bool) -> str:
         join_b="b.source_file = k.source_file AND" if per_file else "",
         metrics=_metric_sql("f", "fwd") + ",\n  " + _metric_sql("b", "bwd"),
     )
-    return "WITH " + PARSED_FLOWS_CTE + tail
+    return "WITH " + (flows_cte or PARSED_FLOWS_CTE) + tail
 
 
 HOST_MINUTE_PROFILE_SQL = _profile_sql(per_file=True)
@@ -175,3 +180,12 @@ def profile_slice_sql(columns: list[str], per_file: bool = True) -> str:
     key = "source_file, ip, end_minute" if per_file else "ip, end_minute"
     base = HOST_MINUTE_PROFILE_SQL if per_file else CROSS_FILE_HOST_MINUTE_PROFILE_SQL
     return f"SELECT {key}, {', '.join(columns)} FROM ({base})"
+
+
+TRAFFIC_VOLUME_SQL = profile_slice_sql(["fwd_packets", "fwd_bytes", "bwd_packets", "bwd_bytes"])
+FLOW_SIZE_STATS_SQL = profile_slice_sql(
+    [f"{d}_{m}" for d in ("fwd", "bwd") for m in ("min_bytes", "max_bytes", "mean_bytes", "std_bytes")])
+DURATION_STATS_SQL = profile_slice_sql(
+    [f"{d}_{m}" for d in ("fwd", "bwd") for m in ("total_duration", "avg_duration", "long_flows", "short_flows")])
+FLOW_SIZE_HISTOGRAM_SQL = profile_slice_sql(
+    [f"{d}_{m}" for d in ("fwd", "bwd") for m in ("size_0_99", "size_100_499", "size_500_999", "size_1000_up")])
