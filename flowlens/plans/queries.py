@@ -319,3 +319,29 @@ def ingest_audit(spark, base_dir):
     from flowlens.sinks.audit import read_audit
     _, audit = _table_run(spark, base_dir, with_ledger=False)
     return read_audit(spark, audit)
+
+
+# --- models ---------------------------------------------------------------------------
+
+def kmeans_host_minutes(spark, base_dir):
+    from flowlens.operators.learn import kmeans_host_minutes as op
+    return op(profile(spark, base_dir, per_file=False))
+
+
+def attack_classifier(spark, base_dir):
+    from flowlens.operators.learn import attack_classifier as train_and_predict
+    from flowlens.operators.learn import host_minute_features, label_examples
+    t = _tables(spark, base_dir)
+    flows = flows_of(t)
+    pooled = profile_flows(flows, DEFAULTS, per_file=False)
+    return train_and_predict(label_examples(host_minute_features(pooled, flows), t.labels))
+
+
+def unsupervised_anomaly_scores(spark, base_dir):
+    from flowlens.operators.learn import anomaly_scores
+    return anomaly_scores(profile(spark, base_dir, per_file=False))
+
+
+def traffic_forecast(spark, base_dir):
+    from flowlens.operators.learn import traffic_forecast as op
+    return op(profile(spark, base_dir, per_file=False))
