@@ -189,3 +189,297 @@ DURATION_STATS_SQL = profile_slice_sql(
     [f"{d}_{m}" for d in ("fwd", "bwd") for m in ("total_duration", "avg_duration", "long_flows", "short_flows")])
 FLOW_SIZE_HISTOGRAM_SQL = profile_slice_sql(
     [f"{d}_{m}" for d in ("fwd", "bwd") for m in ("size_0_99", "size_100_499", "size_500_999", "size_1000_up")])
+
+
+def _q(tail: str) -> str:
+    return "WITH " + PARSED_FLOWS_CTE + tail
+
+
+MON_SRC = "(contains(src_ip, '202.113.') OR contains(src_ip, '59.67.'))"
+MON_DST = "(contains(dst_ip, '202.113.') OR contains(dst_ip, '59.67.'))"
+
+
+def _mon(col: str) -> str:
+    return f"(contains({col}, '202.113.') OR contains({col}, '59.67.'))"
+
+
+END_MINUTE_BUCKET_SQL = _q("""
+SELECT source_file, start_ts, duration_ms, end_ts, end_minute, strftime(end_minute, '%Y-%m-%d-%H:%M') AS minute_label
+FROM flows""")
+
+ENDPOINT_FANOUT_SQL = _q("""
+SELECT source_file, src_ip AS ip, end_minute, src_ip, dst_ip, packets, bytes, duration_ms, TRUE AS is_fwd FROM flows
+UNION ALL
+SELECT source_file, dst_ip AS ip, end_minute, src_ip, dst_ip, packets, bytes, duration_ms, dst_ip = src_ip AS is_fwd
+FROM flows""")
+
+ENDPOINT_ORIENTATION_SQL = _q(f"""
+SELECT source_file, start_ts, src_ip, dst_ip, bytes,
+       CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS inner_ip,
+       CASE WHEN {MON_SRC} THEN dst_ip ELSE src_ip END AS outer_ip,
+       CASE WHEN {MON_SRC} THEN 'outbound' ELSE 'inbound' END AS direction
+FROM flows""")
+
+PROTOCOL_MIX_SQL = _q(f"""
+SELECT end_minute, protocol, count(*)::BIGINT AS flows, sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
+       count_if({MON_SRC})::BIGINT AS outbound_flows
+FROM flows GROUP BY end_minute, protocol""")
+
+HOST_PAIR_TRAFFIC_SQL = _q(f"""
+SELECT CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS inner_ip,
+       CASE WHEN {MON_SRC} THEN dst_ip ELSE src_ip END AS outer_ip,
+       count(*)::BIGINT AS flows, sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
+       min(end_ts) AS first_end, max(end_ts) AS last_end
+FROM flows GROUP BY 1, 2""")
+
+SUBNET_TRAFFIC_MATRIX_SQL = _q("""
+, nets AS (
+  SELECT CASE WHEN contains(src_ip, '.') THEN left(src_ip, length(src_ip) - strpos(reverse(src_ip), '.'))
+              ELSE src_ip END AS src_net,
+         CASE WHEN contains(dst_ip, '.') THEN left(dst_ip, length(dst_ip) - strpos(reverse(dst_ip), '.'))
+              ELSE dst_ip END AS dst_net,
+         src_ip, packets, bytes
+  FROM flows)
+SELECT src_net, dst_net, count(*)::BIGINT AS flows, sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
+       count(DISTINCT src_ip)::BIGINT AS hosts
+FROM nets GROUP BY 1, 2""")
+
+FIRST_SEEN_PEERS_SQL = _q(f"""
+SELECT CASE WHEN {MON_SRC} THEN dst_ip ELSE src_ip END AS outer_ip,
+       min(end_ts) AS first_seen, max(end_ts) AS last_seen, count(*)::BIGINT AS flows, sum(bytes)::BIGINT AS bytes,
+       count(DISTINCT CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END)::BIGINT AS inner_hosts
+FROM flows GROUP BY 1""")
+
+INNER_SERVICE_PORTS_SQL = _q(f"""
+SELECT dst_ip, protocol, dst_port, count(*)::BIGINT AS flows, sum(bytes)::BIGINT AS bytes,
+       count(DISTINCT src_ip)::BIGINT AS clients
+FROM flows WHERE {MON_DST} AND NOT {MON_SRC} AND protocol IN ('TCP', 'UDP')
+GROUP BY 1, 2, 3""")
+
+SCAN_CANDIDATES_SQL = _q(f"""
+SELECT src_ip, end_minute, count(DISTINCT dst_ip)::BIGINT AS targets,
+       count(DISTINCT dst_ip || ':' || dst_port)::BIGINT AS ports, count(*)::BIGINT AS flows,
+       sum(bytes)::BIGINT AS bytes
+FROM flows WHERE NOT {MON_SRC} AND {MON_DST}
+GROUP BY 1, 2
+HAVING count(DISTINCT dst_ip) >= 20 OR count(DISTINCT dst_ip || ':' || dst_port) >= 20""")
+
+DISTINCT_PEERS_SQL = _q("""
+, fan AS (
+  SELECT source_file, src_ip AS ip, end_minute, TRUE AS fwd, src_ip, dst_ip FROM flows
+  UNION ALL
+  SELECT source_file, dst_ip AS ip, end_minute, dst_ip = src_ip AS fwd, src_ip, dst_ip FROM flows)
+SELECT source_file, ip, end_minute,
+       count(DISTINCT CASE WHEN fwd THEN dst_ip END)::BIGINT AS out_peers,
+       count(DISTINCT CASE WHEN NOT fwd THEN src_ip END)::BIGINT AS in_peers
+FROM fan GROUP BY 1, 2, 3""")
+
+REJECT_REASON_COUNTS_SQL = _q("""
+SELECT source_file, reject_reason, count(*)::BIGINT AS lines, min(value) AS example
+FROM parsed WHERE reject_reason IS NOT NULL GROUP BY 1, 2""")
+
+REPEATED_FLOW_RECORDS_SQL = _q("""
+SELECT source_file, value, count(*)::BIGINT AS copies
+FROM parsed WHERE reject_reason IS NULL GROUP BY 1, 2 HAVING count(*) > 1""")
+
+INGEST_QUALITY_REPORT_SQL = _q(r"""
+, sel AS (
+  SELECT path AS source_file,
+         try_strptime(regexp_extract(path, '^nfcapd\.(\d{12})(\D|$)', 1), '%Y%m%d%H%M') AS ws
+  FROM sel_files),
+tot AS (SELECT source_file, count(*) AS n FROM lines GROUP BY 1),
+pm AS (SELECT source_file, count(*) AS monitored, count_if(reject_reason IS NULL) AS valid,
+              count_if(reject_reason IS NOT NULL) AS rejected,
+              count(DISTINCT CASE WHEN reject_reason IS NULL THEN value END) AS dv
+       FROM parsed GROUP BY 1),
+late AS (SELECT f.source_file, count(*) AS n FROM flows f JOIN sel s USING (source_file)
+         WHERE f.end_ts < s.ws GROUP BY 1)
+SELECT s.source_file, coalesce(tot.n, 0)::BIGINT AS total_lines, coalesce(pm.monitored, 0)::BIGINT AS monitored,
+       coalesce(pm.valid, 0)::BIGINT AS valid, coalesce(pm.rejected, 0)::BIGINT AS rejected,
+       (coalesce(pm.valid, 0) - coalesce(pm.dv, 0))::BIGINT AS repeated,
+       CASE WHEN s.ws IS NULL THEN NULL ELSE coalesce(late.n, 0) END::BIGINT AS late_flows
+FROM sel s LEFT JOIN tot USING (source_file) LEFT JOIN pm USING (source_file) LEFT JOIN late USING (source_file)""")
+
+ZONE_MINUTE_TOTALS_SQL = f"""
+SELECT end_minute, CASE WHEN {_mon('ip')} THEN 'inner' ELSE 'outer' END AS zone, count(*)::BIGINT AS hosts,
+       sum(fwd_flows)::BIGINT AS out_flows, sum(bwd_flows)::BIGINT AS in_flows,
+       sum(fwd_bytes)::BIGINT AS out_bytes, sum(bwd_bytes)::BIGINT AS in_bytes,
+       sum(fwd_packets)::BIGINT AS out_packets, sum(bwd_packets)::BIGINT AS in_packets
+FROM ({CROSS_FILE_HOST_MINUTE_PROFILE_SQL}) GROUP BY 1, 2"""
+
+HOST_HOUR_ROLLUP_SQL = f"""
+WITH p AS (SELECT *, date_trunc('hour', end_minute) AS hour, fwd_bytes + bwd_bytes AS total
+           FROM ({CROSS_FILE_HOST_MINUTE_PROFILE_SQL})),
+pk AS (SELECT ip, hour, max(total) AS peak FROM p GROUP BY 1, 2)
+SELECT p.ip, p.hour, count(*)::BIGINT AS active_minutes, sum(fwd_flows)::BIGINT AS fwd_flows,
+       sum(bwd_flows)::BIGINT AS bwd_flows, sum(fwd_bytes)::BIGINT AS fwd_bytes, sum(bwd_bytes)::BIGINT AS bwd_bytes,
+       sum(fwd_packets)::BIGINT AS fwd_packets, sum(bwd_packets)::BIGINT AS bwd_packets,
+       max(pk.peak)::BIGINT AS peak_bytes, min(CASE WHEN p.total = pk.peak THEN p.end_minute END) AS peak_minute
+FROM p JOIN pk ON p.ip = pk.ip AND p.hour = pk.hour GROUP BY 1, 2"""
+
+TOP_TALKERS_SQL = f"""
+WITH h AS (SELECT date_trunc('hour', end_minute) AS hour, ip, sum(fwd_bytes + bwd_bytes)::BIGINT AS bytes
+           FROM ({CROSS_FILE_HOST_MINUTE_PROFILE_SQL}) WHERE {_mon('ip')} GROUP BY 1, 2),
+r AS (SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY bytes DESC, ip ASC)::BIGINT AS rank, ip, bytes FROM h)
+SELECT hour, rank, ip, bytes FROM r WHERE rank <= 10"""
+
+TRAFFIC_CUBE_SQL = _q(f"""
+, k AS (SELECT date_trunc('hour', end_ts) AS hour, protocol,
+               CASE WHEN {MON_SRC} AND {MON_DST} THEN 'internal' WHEN {MON_SRC} THEN 'outbound'
+                    WHEN {MON_DST} THEN 'inbound' ELSE 'other' END AS kind, packets, bytes FROM flows)
+SELECT hour, protocol, kind, count(*)::BIGINT AS flows, sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes
+FROM k GROUP BY CUBE (hour, protocol, kind)""")
+
+NETWORK_MINUTE_SERIES_SQL = _q("""
+, pm AS (SELECT end_minute, count(*) AS flows, sum(bytes) AS bytes FROM flows GROUP BY 1),
+s AS (SELECT unnest(generate_series((SELECT min(end_minute) FROM pm), (SELECT max(end_minute) FROM pm),
+                                    INTERVAL 1 MINUTE)) AS minute),
+j AS (SELECT s.minute, coalesce(pm.flows, 0)::BIGINT AS flows, coalesce(pm.bytes, 0)::BIGINT AS bytes
+      FROM s LEFT JOIN pm ON pm.end_minute = s.minute)
+SELECT minute, flows, bytes,
+       avg(bytes) OVER (ORDER BY minute ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS avg15_bytes
+FROM j""")
+
+HOST_ZONE_SQL = f"""
+SELECT source_file, ip, CASE WHEN {_mon('ip')} THEN 'inner' ELSE 'outer' END AS zone, count(*)::BIGINT AS minutes
+FROM ({HOST_MINUTE_PROFILE_SQL}) GROUP BY 1, 2"""
+
+COMMITTED_FILES_CTE = r"""
+stop AS (SELECT min(entry_no) AS s FROM ledger_lines WHERE regexp_full_match(value, '\s*')),
+named AS (
+  SELECT entry_no, regexp_replace(split_part(value, '#', 2), '^\s+|\s+$', '', 'g') AS name
+  FROM ledger_lines
+  WHERE contains(value, '#') AND entry_no < coalesce((SELECT s FROM stop), 9223372036854775807)),
+committed AS (
+  SELECT name, min(entry_no)::BIGINT AS first_entry, count(*)::BIGINT AS entries
+  FROM named WHERE name <> '' GROUP BY name)"""
+
+COMMITTED_FILES_SQL = "WITH " + COMMITTED_FILES_CTE + "\nSELECT * FROM committed"
+
+PENDING_INPUTS_SQL = "WITH " + COMMITTED_FILES_CTE + """
+SELECT path AS source_file, modified_at, size_bytes FROM log_listing
+WHERE kind = 'file' AND starts_with(path, 'nfcapd') AND NOT contains(path, '/')
+  AND path NOT IN (SELECT name FROM committed)"""
+
+COMMITTED_RESULTS_SQL = "WITH " + COMMITTED_FILES_CTE + f"""
+SELECT source_file, ip, end_minute, fwd_flows, bwd_flows, fwd_bytes, bwd_bytes
+FROM ({HOST_MINUTE_PROFILE_SQL}) WHERE source_file IN (SELECT name FROM committed)"""
+
+INCIDENT_TRAFFIC_SQL = _q("""
+, lab AS (SELECT label_id, trim(ip) AS ip, label, starts_at, ends_at FROM host_labels)
+SELECT l.label_id, l.ip, l.label, count(f.src_ip)::BIGINT AS flows, coalesce(sum(f.bytes), 0)::BIGINT AS bytes,
+       count(DISTINCT CASE WHEN f.src_ip = l.ip THEN f.dst_ip ELSE f.src_ip END)::BIGINT AS peers,
+       count(DISTINCT CASE WHEN f.src_ip = l.ip THEN f.dst_port END)::BIGINT AS dst_ports
+FROM lab l LEFT JOIN flows f
+  ON (f.src_ip = l.ip OR f.dst_ip = l.ip) AND f.end_ts >= l.starts_at
+     AND (l.ends_at IS NULL OR f.end_ts <= l.ends_at)
+GROUP BY 1, 2, 3""")
+
+HOST_ACTIVITY_SESSIONS_SQL = f"""
+WITH p AS (SELECT ip, end_minute, fwd_bytes + bwd_bytes AS bytes FROM ({CROSS_FILE_HOST_MINUTE_PROFILE_SQL})),
+g AS (SELECT *, CASE WHEN lag(end_minute) OVER (PARTITION BY ip ORDER BY end_minute) IS NULL
+                       OR end_minute - lag(end_minute) OVER (PARTITION BY ip ORDER BY end_minute) > INTERVAL 5 MINUTE
+                     THEN 1 ELSE 0 END AS new FROM p),
+s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY end_minute ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(end_minute) AS session_start, max(end_minute) AS session_end, count(*)::BIGINT AS active_minutes,
+       sum(bytes)::BIGINT AS bytes
+FROM s GROUP BY ip, sid"""
+
+HOST_TRAFFIC_ANOMALY_SQL = f"""
+WITH p AS (SELECT ip, end_minute, (fwd_bytes + bwd_bytes)::BIGINT AS x FROM ({CROSS_FILE_HOST_MINUTE_PROFILE_SQL})),
+b AS (SELECT a.ip, a.end_minute, a.x, count(o.x)::BIGINT AS prior_minutes, avg(o.x::DOUBLE) AS prior_mean,
+             stddev_pop(o.x::DOUBLE) AS prior_std
+      FROM p a JOIN p o ON o.ip = a.ip AND o.end_minute >= a.end_minute - INTERVAL 60 MINUTE
+                       AND o.end_minute < a.end_minute
+      GROUP BY 1, 2, 3)
+SELECT ip, end_minute, x AS bytes, prior_minutes, prior_mean, prior_std, (x - prior_mean) / prior_std AS z
+FROM b WHERE prior_minutes >= 5 AND prior_std > 0"""
+
+_CAPTURE = r"""
+cap AS (
+  SELECT path AS source_file, modified_at, regexp_extract(path, '^nfcapd\.\d{12}\.([^.]+)(\.txt)?$', 1) AS collector,
+         try_strptime(substr(path, 8, 12), '%Y%m%d%H%M') AS ws
+  FROM log_listing
+  WHERE kind = 'file' AND NOT contains(path, '/') AND regexp_full_match(path, 'nfcapd\.\d{12}\.[^.]+(\.txt)?'))"""
+
+DELIVERY_LATENCY_SQL = r"""
+WITH s AS (
+  SELECT path AS source_file, modified_at,
+         try_strptime(regexp_extract(path, '^nfcapd\.(\d{12})(\D|$)', 1), '%Y%m%d%H%M') + INTERVAL 5 MINUTE AS window_end
+  FROM log_listing WHERE kind = 'file' AND starts_with(path, 'nfcapd') AND NOT contains(path, '/')),
+d AS (SELECT *, epoch_us(modified_at) - epoch_us(window_end) AS us FROM s WHERE window_end IS NOT NULL)
+SELECT source_file, window_end, modified_at,
+       (CASE WHEN us >= 0 THEN us // 1000000 ELSE -((-us) // 1000000) END)::BIGINT AS latency_s,
+       (CASE WHEN us >= 0 THEN us // 1000000 ELSE -((-us) // 1000000) END) > 3600 AS late
+FROM d"""
+
+CAPTURE_GAPS_SQL = "WITH " + _CAPTURE + """,
+st AS (SELECT DISTINCT collector, ws FROM cap WHERE ws IS NOT NULL AND minute(ws) % 5 = 0),
+l AS (SELECT collector, ws, lag(ws) OVER (PARTITION BY collector ORDER BY ws) AS prev FROM st)
+SELECT collector, prev + INTERVAL 5 MINUTE AS gap_start, ws - INTERVAL 5 MINUTE AS gap_end,
+       ((epoch(ws) - epoch(prev)) // 300 - 1)::BIGINT AS missing
+FROM l WHERE prev IS NOT NULL AND ws - prev > INTERVAL 5 MINUTE"""
+
+COLLECTOR_VOLUME_SQL = _q(",\n" + _CAPTURE + """,
+fl AS (SELECT source_file, count(*) AS flows, sum(bytes) AS bytes FROM flows GROUP BY 1),
+ln AS (SELECT path AS source_file, count(*) AS n FROM flow_log_lines GROUP BY 1)
+SELECT c.collector, date_trunc('hour', c.ws) AS hour, count(*)::BIGINT AS files, sum(coalesce(ln.n, 0))::BIGINT AS lines,
+       sum(coalesce(fl.flows, 0))::BIGINT AS flows, sum(coalesce(fl.bytes, 0))::BIGINT AS bytes
+FROM cap c LEFT JOIN ln USING (source_file) LEFT JOIN fl USING (source_file)
+WHERE c.ws IS NOT NULL GROUP BY 1, 2""")
+
+DUPLICATE_INPUT_FILES_SQL = _q("""
+, f AS (SELECT source_file, list(value ORDER BY value) AS vs, count(*) AS n FROM lines GROUP BY 1)
+SELECT a.source_file AS file_a, b.source_file AS file_b, a.n::BIGINT AS lines
+FROM f a JOIN f b ON a.vs = b.vs AND a.source_file < b.source_file""")
+
+PREFIX_MATCH_VOLUME_SQL = "SELECT source_file, ip, end_minute, fwd_flows, bwd_flows, fwd_bytes, bwd_bytes FROM (" + \
+    _profile_sql(True, PARSED_FLOWS_CTE.replace("\nflows AS (", "\nall_flows AS (") + """,
+flows AS (SELECT * FROM all_flows WHERE starts_with(src_ip, '202.113.') OR starts_with(src_ip, '59.67.')
+                                     OR starts_with(dst_ip, '202.113.') OR starts_with(dst_ip, '59.67.'))""") + ")"
+
+HEAVY_HITTERS_SQL = _q("""
+, h AS (SELECT date_trunc('hour', end_ts) AS hour, src_ip, bytes FROM flows),
+s AS (SELECT hour, src_ip, sum(bytes) AS b FROM h GROUP BY 1, 2),
+t AS (SELECT hour, sum(bytes) AS total FROM h GROUP BY 1)
+SELECT s.hour, s.src_ip, s.b::DOUBLE AS bytes_est, t.total::BIGINT AS total
+FROM s JOIN t USING (hour) WHERE s.b > 0.01 * t.total""")
+
+_RESULT_COLS = """source_file AS filename, ip AS keyIp, strftime(end_minute, '%Y-%m-%d-%H:%M') AS tstamp,
+  fwd_packets AS fPackets, fwd_bytes AS fBytes, bwd_packets AS bPackets, bwd_bytes AS bBytes,
+  fwd_min_bytes AS minFpktLen, fwd_max_bytes AS maxFpktLen, fwd_mean_bytes::DOUBLE AS meanLenFsm,
+  fwd_std_bytes AS stdLenFqsm, bwd_min_bytes AS minBpktLen, bwd_max_bytes AS maxBpktLn,
+  bwd_mean_bytes::DOUBLE AS meanLenBsm, bwd_std_bytes AS stdLenBqsm,
+  fwd_total_duration AS Ftotalduration, fwd_avg_duration AS Favgduration,
+  fwd_long_flows AS FcountdurationMore1, fwd_short_flows AS FcountdurationLess1,
+  bwd_total_duration AS Btotalduration, bwd_avg_duration AS Bavgduration,
+  bwd_long_flows AS BcountdurationMore1, bwd_short_flows AS BcountdurationLess1,
+  fwd_size_0_99 AS fLess100, bwd_size_0_99 AS bLess100, fwd_size_100_499 AS fLess500, bwd_size_100_499 AS bLess500,
+  fwd_size_500_999 AS fLess1000, bwd_size_500_999 AS bLess1000, fwd_size_1000_up AS fBig1000,
+  bwd_size_1000_up AS bBig1000, fwd_bytes_per_sec AS FavePktPerSecond, bwd_bytes_per_sec AS BavePktPerSecond,
+  fwd_flows AS InnerOneToMulty, bwd_flows AS OutOneToMulty"""
+
+FLOW_LOGS_TO_RESULTS_TABLE_SQL = f"SELECT {_RESULT_COLS} FROM ({HOST_MINUTE_PROFILE_SQL})"
+
+RESUME_AFTER_FAILURE_SQL = "WITH " + COMMITTED_FILES_CTE + f"""
+SELECT {_RESULT_COLS} FROM ({HOST_MINUTE_PROFILE_SQL}) WHERE source_file NOT IN (SELECT name FROM committed)"""
+
+STREAMING_REJECT_MONITOR_SQL = _q("""
+SELECT reject_reason, count(*)::BIGINT AS lines, count(DISTINCT source_file)::BIGINT AS files
+FROM parsed WHERE reject_reason IS NOT NULL GROUP BY 1""")
+
+WATERMARKED_MINUTE_PROFILE_SQL = _q("""
+, ord AS (
+  SELECT s.path AS source_file, l.modified_at, (SELECT max(end_ts) FROM flows f WHERE f.source_file = s.path) AS mx
+  FROM sel_files s JOIN log_listing l ON l.path = s.path),
+wm AS (SELECT source_file, max(mx) OVER (ORDER BY modified_at, source_file
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS w
+       FROM ord),
+kept AS (SELECT f.* FROM flows f JOIN wm USING (source_file)
+         WHERE wm.w IS NULL OR f.end_minute + INTERVAL 1 MINUTE > wm.w),
+fan AS (SELECT src_ip AS ip, end_minute, TRUE AS fwd, bytes FROM kept
+        UNION ALL SELECT dst_ip AS ip, end_minute, dst_ip = src_ip AS fwd, bytes FROM kept)
+SELECT ip, end_minute, count_if(fwd)::BIGINT AS fwd_flows, count_if(NOT fwd)::BIGINT AS bwd_flows,
+       coalesce(sum(CASE WHEN fwd THEN bytes END), 0)::BIGINT AS fwd_bytes,
+       coalesce(sum(CASE WHEN NOT fwd THEN bytes END), 0)::BIGINT AS bwd_bytes
+FROM fan GROUP BY 1, 2""")
