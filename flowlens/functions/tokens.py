@@ -13,16 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def raw_tokens(value: Column) -> Column:
-    """Space-separated tokens without empty ones and without arrow tokens.
+def split_tokens(value: Column) -> Column:
+    """Space-separated tokens without empty ones and without lone ``->`` tokens.
 
-    Splitting on a single space takes the JVM's non-regex fast path, and the
-    usual lone ``->`` token is removed with a built-in; the array lambda
-    runs only for the rare line with an arrow glued into a token.
+    Splitting on a single space takes the JVM's non-regex fast path.
     """
-    common = F.array_remove(F.array_remove(F.split(value, " "), ""), "->")
-    glued_arrow = F.array_join(common, " ").contains("->")
-    return F.when(glued_arrow, F.filter(common, lambda x: ~x.contains("->"))).otherwise(common)
+    return F.array_remove(F.array_remove(F.split(value, " "), ""), "->")
+
+
+def drop_arrow_tokens(split: Column) -> Column:
+    """Drop tokens with an arrow glued inside; ``split`` must be a column
+    reference. The array lambda runs only for lines that need it."""
+    glued_arrow = F.array_join(split, " ").contains("->")
+    return F.when(glued_arrow, F.filter(split, lambda x: ~x.contains("->"))).otherwise(split)
 
 
 def glue_units(raw: Column, units: dict[str, int]) -> Column:

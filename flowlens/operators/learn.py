@@ -84,7 +84,8 @@ def kmeans_host_minutes(pooled_profile: DataFrame, k: int = 8, seed: int = 7, ma
 CLASSIFIER_FEATURES = ("fwd_flows", "bwd_flows", "fwd_bytes", "bwd_bytes", "fwd_packets", "bwd_packets",
                        "fwd_mean_bytes", "bwd_mean_bytes", "fwd_max_bytes", "bwd_max_bytes",
                        "fwd_avg_duration", "bwd_avg_duration", "fwd_size_0_99", "bwd_size_0_99",
-                       "out_peers", "out_ports", "out_dst_ports", "in_peers", "monitored")
+                       "out_peers", "out_ports", "out_dst_ports", "in_peers", "monitored",
+                       "ports_per_peer", "peers_per_port")
 
 
 def host_minute_features(pooled_profile: DataFrame, flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
@@ -99,7 +100,9 @@ def host_minute_features(pooled_profile: DataFrame, flows: DataFrame, cfg: FlowD
     z = F.lit(0).cast("bigint")
     return (pooled_profile.join(sent, ["ip", "end_minute"], "left").join(heard, ["ip", "end_minute"], "left")
             .select("*", is_monitored("ip", cfg.markers, cfg.match).cast("int").alias("monitored"))
-            .fillna(0, subset=["out_peers", "out_ports", "out_dst_ports", "in_peers"]))
+            .fillna(0, subset=["out_peers", "out_ports", "out_dst_ports", "in_peers"])
+            .withColumn("ports_per_peer", F.col("out_dst_ports") / F.greatest(F.col("out_peers"), F.lit(1)))
+            .withColumn("peers_per_port", F.col("out_peers") / F.greatest(F.col("out_dst_ports"), F.lit(1))))
 
 
 def label_examples(features: DataFrame, labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:

@@ -43,7 +43,8 @@ def parse_flow_lines(lines: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFram
     columns stay null.
     """
     units = dict(cfg.units)
-    step0 = lines.select("source_file", "value", T.raw_tokens(F.col("value")).alias("_raw"))
+    split = lines.select("source_file", "value", T.split_tokens(F.col("value")).alias("_split"))
+    step0 = split.select("source_file", "value", T.drop_arrow_tokens(F.col("_split")).alias("_raw"))
     step1 = step0.select("source_file", "value", T.glue_units(F.col("_raw"), units).alias("_tok"))
     t = [F.get(F.col("_tok"), i) for i in range(9)]
     # Typed candidates first, the verdict from them next: each field
