@@ -28,3 +28,8 @@ def test_flagship_plan(spark, sf_dir):
 def test_parser_runs_once(spark, sf_dir):
     plan = q.host_minute_profile(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_remove(split(value") == 1
+
+
+def test_top_talkers_limits_before_the_shuffle(spark, sf_dir):
+    plan = _plan(q.top_talkers(spark, sf_dir)).split("\n\n")[0]
+    assert "WindowGroupLimit" in plan, plan
