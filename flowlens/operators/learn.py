@@ -120,7 +120,8 @@ def label_examples(features: DataFrame, labels: DataFrame, bucket_seconds: int =
             .drop("_nl", "_label"))
 
 
-def attack_classifier(examples: DataFrame, seed: int = 11) -> DataFrame:
+def attack_classifier(examples: DataFrame, seed: int = 11, num_trees: int = 60, max_depth: int = 12,
+                      max_bins: int = 32, feature_subset: str = "all") -> DataFrame:
     """Train on even minutes of the hour, predict odd ones: (ip, end_minute, label, predicted).
 
     A random forest over the host-minute features; classes are weighted by
@@ -138,7 +139,8 @@ def attack_classifier(examples: DataFrame, seed: int = 11) -> DataFrame:
         weight = F.when(F.col("label") == lab, F.lit(total / (len(counts) * n))).otherwise(weight)
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep").fit(train)
     stages = [VectorAssembler(inputCols=feats, outputCol="x"),
-              RandomForestClassifier(featuresCol="x", labelCol="y", weightCol="w", numTrees=60, maxDepth=12,
+              RandomForestClassifier(featuresCol="x", labelCol="y", weightCol="w", numTrees=num_trees,
+                                     maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy=feature_subset,
                                      seed=seed),
               IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)]
     model = Pipeline(stages=stages).fit(indexer.transform(train.withColumn("w", weight)))
