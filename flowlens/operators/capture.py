@@ -63,3 +63,40 @@ def collector_volume(files: DataFrame, lines: DataFrame, flows: DataFrame) -> Da
             .groupBy("collector", "hour")
             .agg(F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("lines", z)).alias("lines"),
                  F.sum(F.coalesce("flows", z)).alias("flows"), F.sum(F.coalesce("bytes", z)).alias("bytes")))
+
+
+def collector_clock_skew(flows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Per (collector, hour of the window stamp): how flow end times sit
+    against the capture windows of the collector's files.
+
+    A collector closes a file at the end of its window, so no flow in it
+    should end later; flows that do (``late_flows``, ``max_overrun_s``) point
+    at a collector clock running ahead. ``mean_last_end_offset_s`` averages,
+    over the hour's files, how far the file's last flow end lies from its
+    window end; a drift shows as this offset moving from hour to hour.
+    ``early_flows`` ended before the window opened.
+
+    Collector and window come from the file name, so flows need no join; the
+    per-file step is partially aggregated before its shuffle, and the
+    per-collector step works on one row per file.
+    """
+    stamp = F.regexp_extract("source_file", CAPTURE_NAME, 1)
+    ws = F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmm"))
+    end_us = F.unix_micros(F.timestamp_add("MILLISECOND", F.col("duration_ms"), F.col("start_ts")))
+    per_flow = (flows.where(F.col("source_file").rlike(CAPTURE_NAME))
+                .select("source_file", end_us.alias("end_us"), F.unix_micros(ws).alias("ws_us"))
+                .where(F.col("ws_us").isNotNull())
+                .select("source_file", "ws_us",
+                        (F.col("end_us") - F.col("ws_us") - window_minutes * 60_000_000).alias("over_us"),
+                        (F.col("end_us") < F.col("ws_us")).alias("early")))
+    per_file = per_flow.groupBy("source_file", "ws_us").agg(
+        F.count(F.lit(1)).alias("flows"), F.count_if(F.col("over_us") > 0).alias("late"),
+        F.count_if("early").alias("early"), F.max("over_us").alias("last_us"))
+    return (per_file.select(F.regexp_extract("source_file", CAPTURE_NAME, 2).alias("collector"),
+                            F.date_trunc("hour", F.timestamp_micros("ws_us")).alias("hour"),
+                            "flows", "late", "early", "last_us")
+            .groupBy("collector", "hour")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("flows").alias("flows"),
+                 F.sum("late").alias("late_flows"), F.sum("early").alias("early_flows"),
+                 (F.max("last_us") / 1e6).alias("max_overrun_s"),
+                 (F.avg("last_us") / 1e6).alias("mean_last_end_offset_s")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.functions.markers import is_monitored, zone_of
-from flowlens.operators.enrich import orient_endpoints, with_end_minute
+from flowlens.operators.enrich import fan_out, orient_endpoints, with_end_minute
 
 
 def zone_minute_totals(pooled_profile: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
@@ -118,3 +118,40 @@ def subnet_traffic_matrix(flows: DataFrame) -> DataFrame:
             .groupBy("src_net", "dst_net")
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("packets").alias("packets"),
                  F.sum("bytes").alias("bytes"), F.count_distinct("src_ip").alias("hosts")))
+
+
+def spread_minute_profile(flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
+    """Per (source_file, ip, minute): flows active in the minute and their
+    packets and bytes shared out pro rata, in both directions.
+
+    The end-minute profile books a 20-minute flow wholly in its last minute;
+    here each flow covers the half-open span [start, end) and every minute
+    it overlaps gets the fraction of its packets and bytes equal to the
+    overlap's share of its duration. A zero-length flow stays whole in its
+    start minute. Each flow yields one row per minute spanned (bounded by
+    the collector's active timeout) before the usual two-endpoint fan-out,
+    and the keyed sum is partially aggregated before its one shuffle.
+    """
+    width_us = cfg.bucket_seconds * 1_000_000
+    start_us = F.unix_micros("start_ts")
+    dur_us = F.col("duration_ms") * 1000
+    spans = flows.select("source_file", "src_ip", "dst_ip", "packets", "bytes",
+                         start_us.alias("s_us"), (start_us + dur_us).alias("e_us"))
+    first = F.col("s_us") - F.pmod(F.col("s_us"), F.lit(width_us))
+    # Last bucket touched by [s, e): e itself is excluded unless the flow has no length.
+    last_point = F.greatest(F.col("e_us") - 1, F.col("s_us"))
+    last = last_point - F.pmod(last_point, F.lit(width_us))
+    per_min = spans.select("*", F.explode(F.sequence(first, last, F.lit(width_us))).alias("m_us"))
+    overlap = (F.least(F.col("e_us"), F.col("m_us") + width_us) - F.greatest(F.col("s_us"), F.col("m_us")))
+    length = F.col("e_us") - F.col("s_us")
+    share = F.when(length == 0, F.lit(1.0)).otherwise(overlap.cast("double") / length)
+    shared = per_min.select("source_file", "src_ip", "dst_ip", F.timestamp_micros("m_us").alias("minute"),
+                            (F.col("packets") * share).alias("p"), (F.col("bytes") * share).alias("b"))
+    fwd = F.col("is_fwd")
+    return (fan_out(shared).groupBy("source_file", "ip", "minute")
+            .agg(F.count_if(fwd).alias("fwd_flows"), F.count_if(~fwd).alias("bwd_flows"),
+                 F.sum(F.when(fwd, F.col("p"))).alias("fwd_packets"),
+                 F.sum(F.when(fwd, F.col("b"))).alias("fwd_bytes"),
+                 F.sum(F.when(~fwd, F.col("p"))).alias("bwd_packets"),
+                 F.sum(F.when(~fwd, F.col("b"))).alias("bwd_bytes"))
+            .na.fill(0.0, ["fwd_packets", "fwd_bytes", "bwd_packets", "bwd_bytes"]))

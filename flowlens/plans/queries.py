@@ -345,3 +345,15 @@ def unsupervised_anomaly_scores(spark, base_dir):
 def traffic_forecast(spark, base_dir):
     from flowlens.operators.learn import traffic_forecast as op
     return op(profile(spark, base_dir, per_file=False))
+
+
+# --- added analyses -----------------------------------------------------------
+
+def spread_minute_profile(spark, base_dir):
+    from flowlens.operators.traffic import spread_minute_profile as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def collector_clock_skew(spark, base_dir):
+    from flowlens.operators.capture import collector_clock_skew as op
+    return op(flows_of(_tables(spark, base_dir)))

@@ -483,3 +483,34 @@ SELECT ip, end_minute, count_if(fwd)::BIGINT AS fwd_flows, count_if(NOT fwd)::BI
        coalesce(sum(CASE WHEN fwd THEN bytes END), 0)::BIGINT AS fwd_bytes,
        coalesce(sum(CASE WHEN NOT fwd THEN bytes END), 0)::BIGINT AS bwd_bytes
 FROM fan GROUP BY 1, 2""")
+
+# Spread profile: each flow's [start, end) split over the minutes it overlaps, pro rata.
+SPREAD_MINUTE_PROFILE_SQL = _q(r"""
+, sp AS (SELECT source_file, src_ip, dst_ip, packets, bytes, epoch_us(start_ts) AS s, epoch_us(end_ts) AS e FROM flows),
+pm AS (SELECT *, unnest(generate_series(s - s % 60000000, greatest(e - 1, s) - greatest(e - 1, s) % 60000000,
+                                        60000000)) AS m FROM sp),
+sh AS (SELECT source_file, src_ip, dst_ip, make_timestamp(m) AS minute,
+              CASE WHEN e = s THEN 1.0 ELSE (least(e, m + 60000000) - greatest(s, m))::DOUBLE / (e - s) END AS f,
+              packets, bytes FROM pm),
+ends AS (SELECT source_file, src_ip AS ip, minute, TRUE AS fwd, packets * f AS p, bytes * f AS b FROM sh
+         UNION ALL
+         SELECT source_file, dst_ip AS ip, minute, dst_ip = src_ip AS fwd, packets * f, bytes * f FROM sh)
+SELECT source_file, ip, minute, count_if(fwd)::BIGINT AS fwd_flows, count_if(NOT fwd)::BIGINT AS bwd_flows,
+       coalesce(sum(CASE WHEN fwd THEN p END), 0.0) AS fwd_packets, coalesce(sum(CASE WHEN fwd THEN b END), 0.0) AS fwd_bytes,
+       coalesce(sum(CASE WHEN NOT fwd THEN p END), 0.0) AS bwd_packets, coalesce(sum(CASE WHEN NOT fwd THEN b END), 0.0) AS bwd_bytes
+FROM ends GROUP BY ALL""")
+
+# Clock skew: flow ends against the five-minute window named in each capture file.
+COLLECTOR_CLOCK_SKEW_SQL = _q(r"""
+, f AS (SELECT source_file, regexp_extract(source_file, '^nfcapd\.(\d{12})\.([^.]+)(\.txt)?$', 2) AS collector,
+               try_strptime(regexp_extract(source_file, '^nfcapd\.(\d{12})\.([^.]+)(\.txt)?$', 1), '%Y%m%d%H%M') AS ws,
+               end_ts
+        FROM flows WHERE regexp_full_match(source_file, 'nfcapd\.\d{12}\.[^.]+(\.txt)?')),
+pf AS (SELECT source_file, collector, ws, count(*) AS flows,
+              count_if(end_ts > ws + INTERVAL 5 MINUTE) AS late, count_if(end_ts < ws) AS early,
+              max(epoch_us(end_ts) - epoch_us(ws + INTERVAL 5 MINUTE)) AS last_us
+       FROM f WHERE ws IS NOT NULL GROUP BY ALL)
+SELECT collector, date_trunc('hour', ws) AS hour, count(*)::BIGINT AS files, sum(flows)::BIGINT AS flows,
+       sum(late)::BIGINT AS late_flows, sum(early)::BIGINT AS early_flows,
+       max(last_us) / 1e6 AS max_overrun_s, avg(last_us) / 1e6 AS mean_last_end_offset_s
+FROM pf GROUP BY ALL""")
