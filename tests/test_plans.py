@@ -33,3 +33,13 @@ def test_parser_runs_once(spark, sf_dir):
 def test_top_talkers_limits_before_the_shuffle(spark, sf_dir):
     plan = _plan(q.top_talkers(spark, sf_dir)).split("\n\n")[0]
     assert "WindowGroupLimit" in plan, plan
+
+
+def test_spread_profile_plan(spark, sf_dir):
+    plan = _plan(q.spread_minute_profile(spark, sf_dir))
+    assert "Or(StringContains(value,202.113.),StringContains(value,59.67.))" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    tree = plan.split("\n\n")[0]
+    # Minutes and endpoints are narrow generators; one partial and one final aggregate.
+    assert tree.count("Generate (") >= 2 and tree.count("HashAggregate (") == 2, tree
+    assert len(re.findall(r"(?<!Broadcast)Exchange \(", tree)) <= 2, tree
