@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULTS, FlowDefaults
@@ -76,3 +76,57 @@ def incident_traffic(flows: DataFrame, labels: DataFrame, cfg: FlowDefaults = DE
             .select("label_id", "ip", "label", F.coalesce("flows", z).alias("flows"),
                     F.coalesce("bytes", z).alias("bytes"), F.coalesce("peers", z).alias("peers"),
                     F.coalesce("dst_ports", z).alias("dst_ports")))
+
+
+def periodic_contacts(flows: DataFrame, min_starts: int = 6, max_cv: float = 0.25,
+                      cfg: FlowDefaults = DEFAULTS) -> DataFrame:
+    """Per (inner_ip, outer_ip) with at least ``min_starts`` distinct contact
+    times: how evenly spaced the contacts are, and whether they look like
+    automated check-ins (beacons, heartbeats) rather than human use.
+
+    A contact time is a distinct flow start (millisecond resolution). Over
+    the pair's sorted contact times, ``mean_gap_s`` and ``gap_std_s`` are
+    the mean and population deviation of the gaps; ``regular`` is true when
+    their ratio ``gap_cv`` is at most ``max_cv``.
+
+    No group grows with the data. Starts are de-duplicated per (pair,
+    millisecond) with a partial aggregation; the gaps inside each (pair,
+    minute) come from a window over at most 60,000 starts; the gaps between
+    minutes come from a second window over one summary row per active minute
+    of the pair. The squared gaps are summed exactly, as decimals.
+    """
+    if min_starts < 2:
+        raise ValueError("a gap needs at least two contact times")
+
+    def sq(c: str):
+        return F.col(c).cast("decimal(38,0)") * F.col(c).cast("decimal(38,0)")
+
+    mon = is_monitored("src_ip", cfg.markers, cfg.match) | is_monitored("dst_ip", cfg.markers, cfg.match)
+    pairs = orient_endpoints(flows.where(mon).select("src_ip", "dst_ip", "start_ts"), cfg)
+    starts = (pairs.select("inner_ip", "outer_ip", F.unix_millis("start_ts").alias("s"))
+              .groupBy("inner_ip", "outer_ip", "s").agg(F.count(F.lit(1)).alias("flows"))
+              .withColumn("b", F.floor(F.col("s") / 60000)))
+    in_minute = Window.partitionBy("inner_ip", "outer_ip", "b").orderBy("s")
+    minutes = (starts.withColumn("gap", F.col("s") - F.lag("s").over(in_minute))
+               .groupBy("inner_ip", "outer_ip", "b")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("flows").alias("flows"),
+                    F.min("s").alias("first"), F.max("s").alias("last"),
+                    F.coalesce(F.sum(sq("gap")), F.lit(0).cast("decimal(38,0)")).alias("sq")))
+    across = Window.partitionBy("inner_ip", "outer_ip").orderBy("b")
+    joined = minutes.withColumn("bgap", F.col("first") - F.lag("last").over(across))
+    k = F.col("starts") - 1
+    span = F.col("last_ms") - F.col("first_ms")
+    var_num = k.cast("decimal(20,0)") * F.col("sum_sq") - span.cast("decimal(38,0)") * span.cast("decimal(38,0)")
+    root = F.sqrt(var_num.cast("double"))
+    return (joined.groupBy("inner_ip", "outer_ip")
+            .agg(F.sum("n").alias("starts"), F.sum("flows").alias("flows"),
+                 F.min("first").alias("first_ms"), F.max("last").alias("last_ms"),
+                 (F.sum("sq") + F.coalesce(F.sum(sq("bgap")), F.lit(0).cast("decimal(38,0)"))).alias("sum_sq"))
+            .where(F.col("starts") >= min_starts)
+            .select("inner_ip", "outer_ip", "flows", F.col("starts").alias("contact_times"),
+                    F.timestamp_millis("first_ms").alias("first_start"),
+                    F.timestamp_millis("last_ms").alias("last_start"),
+                    (span.cast("double") / k / 1000.0).alias("mean_gap_s"),
+                    (root / k / 1000.0).alias("gap_std_s"),
+                    (root / span.cast("double")).alias("gap_cv"))
+            .withColumn("regular", F.col("gap_cv") <= max_cv))

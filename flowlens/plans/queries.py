@@ -357,3 +357,8 @@ def spread_minute_profile(spark, base_dir):
 def collector_clock_skew(spark, base_dir):
     from flowlens.operators.capture import collector_clock_skew as op
     return op(flows_of(_tables(spark, base_dir)))
+
+
+def periodic_contacts(spark, base_dir):
+    from flowlens.operators.peers import periodic_contacts as op
+    return op(flows_of(_tables(spark, base_dir)))

@@ -514,3 +514,20 @@ SELECT collector, date_trunc('hour', ws) AS hour, count(*)::BIGINT AS files, sum
        sum(late)::BIGINT AS late_flows, sum(early)::BIGINT AS early_flows,
        max(last_us) / 1e6 AS max_overrun_s, avg(last_us) / 1e6 AS mean_last_end_offset_s
 FROM pf GROUP BY ALL""")
+
+# Periodic contacts: spacing of each inner/outer pair's distinct flow starts.
+PERIODIC_CONTACTS_SQL = _q(f"""
+, o AS (SELECT CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS inner_ip,
+               CASE WHEN {MON_SRC} THEN dst_ip ELSE src_ip END AS outer_ip, epoch_ms(start_ts) AS s
+        FROM flows WHERE {MON_SRC} OR {MON_DST}),
+d AS (SELECT inner_ip, outer_ip, s, count(*) AS n FROM o GROUP BY ALL),
+g AS (SELECT *, s - lag(s) OVER (PARTITION BY inner_ip, outer_ip ORDER BY s) AS gap FROM d),
+p AS (SELECT inner_ip, outer_ip, sum(n)::BIGINT AS flows, count(*)::BIGINT AS k1, min(s) AS f, max(s) AS l,
+             coalesce(sum(gap::HUGEINT * gap::HUGEINT), 0) AS sq
+      FROM g GROUP BY ALL HAVING count(*) >= 6)
+SELECT inner_ip, outer_ip, flows, k1 AS contact_times, make_timestamp(f * 1000) AS first_start,
+       make_timestamp(l * 1000) AS last_start, (l - f)::DOUBLE / (k1 - 1) / 1000.0 AS mean_gap_s,
+       sqrt(((k1 - 1)::HUGEINT * sq - (l - f)::HUGEINT * (l - f)::HUGEINT)::DOUBLE) / (k1 - 1) / 1000.0 AS gap_std_s,
+       sqrt(((k1 - 1)::HUGEINT * sq - (l - f)::HUGEINT * (l - f)::HUGEINT)::DOUBLE) / (l - f)::DOUBLE AS gap_cv,
+       sqrt(((k1 - 1)::HUGEINT * sq - (l - f)::HUGEINT * (l - f)::HUGEINT)::DOUBLE) / (l - f)::DOUBLE <= 0.25 AS regular
+FROM p""")

@@ -75,3 +75,35 @@ def test_clock_skew_against_the_window(spark):
         ("r00b", _ts("2024-02-28 21:00:00"), 2, 4, 1, 1)
     assert r.max_overrun_s == pytest.approx(1.0)
     assert r.mean_last_end_offset_s == pytest.approx((1.0 - 60.0) / 2)
+
+
+def test_periodic_contacts_against_brute_force(spark):
+    from flowlens.operators.peers import periodic_contacts
+    base = dt.datetime(2024, 2, 29, 23, 58, 0)
+    f = "nfcapd.202402292355.r1"
+    beacon = [base + dt.timedelta(seconds=30 + 60 * i) for i in range(8)]          # every minute, over midnight
+    mixed = [base + dt.timedelta(milliseconds=ms) for ms in (0, 250, 900, 59_999, 60_000, 61_500, 200_000)]
+    rows = [(f, t.isoformat(" "), 10, "202.113.1.1", "198.51.100.7", 1, 60) for t in beacon]
+    rows.append((f, beacon[3].isoformat(" "), 10, "198.51.100.7", "202.113.1.1", 1, 60))   # same start, reply
+    rows += [(f, t.isoformat(" "), 0, "59.67.2.2", "203.0.113.9", 1, 40) for t in mixed]
+    rows += [(f, t.isoformat(" "), 0, "202.113.1.1", "203.0.113.50", 1, 40) for t in beacon[:5]]  # too few
+    rows += [(f, t.isoformat(" "), 0, "10.1.1.1", "10.2.2.2", 1, 40) for t in beacon]     # not monitored
+    got = {(r.inner_ip, r.outer_ip): r for r in periodic_contacts(_flows(spark, rows)).collect()}
+    assert set(got) == {("202.113.1.1", "198.51.100.7"), ("59.67.2.2", "203.0.113.9")}
+
+    def stats(times):
+        ms = sorted({int(t.timestamp() * 1000) for t in times})
+        gaps = [b - a for a, b in zip(ms, ms[1:])]
+        mean = sum(gaps) / len(gaps)
+        std = (sum((g - mean) ** 2 for g in gaps) / len(gaps)) ** 0.5
+        return len(ms), mean / 1000, std / 1000
+
+    b = got[("202.113.1.1", "198.51.100.7")]
+    assert (b.flows, b.contact_times) == (9, 8)
+    assert b.mean_gap_s == pytest.approx(60.0) and b.gap_std_s == pytest.approx(0.0, abs=1e-9) and b.regular
+    assert b.first_start == beacon[0] and b.last_start == beacon[-1]
+    m = got[("59.67.2.2", "203.0.113.9")]
+    n, mean, std = stats(mixed)
+    assert m.contact_times == n and m.flows == n
+    assert m.mean_gap_s == pytest.approx(mean) and m.gap_std_s == pytest.approx(std)
+    assert m.gap_cv == pytest.approx(std / mean) and not m.regular
