@@ -130,3 +130,28 @@ def periodic_contacts(flows: DataFrame, min_starts: int = 6, max_cv: float = 0.2
                     (root / k / 1000.0).alias("gap_std_s"),
                     (root / span.cast("double")).alias("gap_cv"))
             .withColumn("regular", F.col("gap_cv") <= max_cv))
+
+
+def new_peer_counts(flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
+    """Per (inner_ip, hour of flow end): outside peers contacted, how many of
+    them the host had never contacted in an earlier hour (``new_peers``),
+    the rest (``returning_peers``), and all peers known so far.
+
+    A burst of new peers against a steady known set is a common sign of a
+    compromised or sweeping host. The work is keyed throughout: distinct
+    (pair, hour) rows, a window per pair over its active hours to find its
+    first hour, a partially aggregated count per host and hour, and a running
+    sum per host over its active hours.
+    """
+    mon = is_monitored("src_ip", cfg.markers, cfg.match) | is_monitored("dst_ip", cfg.markers, cfg.match)
+    ended = with_end_minute(flows.where(mon).select("src_ip", "dst_ip", "start_ts", "duration_ms"), cfg)
+    active = (orient_endpoints(ended, cfg)
+              .select("inner_ip", "outer_ip", F.date_trunc("hour", "end_ts").alias("hour")).distinct())
+    first = F.min("hour").over(Window.partitionBy("inner_ip", "outer_ip"))
+    per_hour = (active.withColumn("is_new", F.col("hour") == first)
+                .groupBy("inner_ip", "hour")
+                .agg(F.count(F.lit(1)).alias("peers"), F.count_if("is_new").alias("new_peers")))
+    so_far = Window.partitionBy("inner_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_hour.select("inner_ip", "hour", "peers", "new_peers",
+                           (F.col("peers") - F.col("new_peers")).alias("returning_peers"),
+                           F.sum("new_peers").over(so_far).alias("known_peers"))

@@ -362,3 +362,8 @@ def collector_clock_skew(spark, base_dir):
 def periodic_contacts(spark, base_dir):
     from flowlens.operators.peers import periodic_contacts as op
     return op(flows_of(_tables(spark, base_dir)))
+
+
+def new_peer_counts(spark, base_dir):
+    from flowlens.operators.peers import new_peer_counts as op
+    return op(flows_of(_tables(spark, base_dir)))

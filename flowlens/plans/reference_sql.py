@@ -531,3 +531,15 @@ SELECT inner_ip, outer_ip, flows, k1 AS contact_times, make_timestamp(f * 1000)
        sqrt(((k1 - 1)::HUGEINT * sq - (l - f)::HUGEINT * (l - f)::HUGEINT)::DOUBLE) / (l - f)::DOUBLE AS gap_cv,
        sqrt(((k1 - 1)::HUGEINT * sq - (l - f)::HUGEINT * (l - f)::HUGEINT)::DOUBLE) / (l - f)::DOUBLE <= 0.25 AS regular
 FROM p""")
+
+# New peers: per inner host and hour, outside peers never contacted in an earlier hour.
+NEW_PEER_COUNTS_SQL = _q(f"""
+, a AS (SELECT DISTINCT CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS inner_ip,
+               CASE WHEN {MON_SRC} THEN dst_ip ELSE src_ip END AS outer_ip, date_trunc('hour', end_ts) AS hour
+        FROM flows WHERE {MON_SRC} OR {MON_DST}),
+f AS (SELECT inner_ip, outer_ip, min(hour) AS first_hour FROM a GROUP BY ALL),
+h AS (SELECT a.inner_ip, a.hour, count(*)::BIGINT AS peers, count_if(a.hour = f.first_hour)::BIGINT AS new_peers
+      FROM a JOIN f USING (inner_ip, outer_ip) GROUP BY ALL)
+SELECT inner_ip, hour, peers, new_peers, peers - new_peers AS returning_peers,
+       (SELECT count(*) FROM f WHERE f.inner_ip = h.inner_ip AND f.first_hour <= h.hour)::BIGINT AS known_peers
+FROM h""")

@@ -107,3 +107,19 @@ def test_periodic_contacts_against_brute_force(spark):
     assert m.contact_times == n and m.flows == n
     assert m.mean_gap_s == pytest.approx(mean) and m.gap_std_s == pytest.approx(std)
     assert m.gap_cv == pytest.approx(std / mean) and not m.regular
+
+
+def test_new_peer_counts_by_hour(spark):
+    from flowlens.operators.peers import new_peer_counts
+    f = "nfcapd.202402291000.r1"
+    flows = _flows(spark, [
+        (f, "2024-02-29 10:10:00", 0, "202.113.1.1", "198.51.100.1", 1, 10),
+        (f, "2024-02-29 10:20:00", 0, "198.51.100.1", "202.113.1.1", 1, 10),     # same peer, inbound
+        (f, "2024-02-29 11:59:59.500", 500, "202.113.1.1", "198.51.100.1", 1, 10),  # ends at 12:00
+        (f, "2024-02-29 12:30:00", 0, "202.113.1.1", "198.51.100.2", 1, 10),
+        (f, "2024-02-29 14:00:00", 0, "198.51.100.3", "202.113.1.1", 1, 10),
+        (f, "2024-02-29 14:05:00", 0, "10.0.0.1", "10.0.0.2", 1, 10),              # no monitored end
+    ])
+    got = sorted((r.hour.hour, r.peers, r.new_peers, r.returning_peers, r.known_peers)
+                 for r in new_peer_counts(flows).collect())
+    assert got == [(10, 1, 1, 0, 1), (12, 2, 1, 1, 2), (14, 1, 1, 0, 3)]
