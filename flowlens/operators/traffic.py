@@ -120,6 +120,10 @@ def subnet_traffic_matrix(flows: DataFrame) -> DataFrame:
                  F.sum("bytes").alias("bytes"), F.count_distinct("src_ip").alias("hosts")))
 
 
+# Buckets generated per chunk by the spread profile: one day of minutes.
+SPREAD_CHUNK = 1440
+
+
 def spread_minute_profile(flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
     """Per (source_file, ip, minute): flows active in the minute and their
     packets and bytes shared out pro rata, in both directions.
@@ -128,9 +132,9 @@ def spread_minute_profile(flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> Dat
     here each flow covers the half-open span [start, end) and every minute
     it overlaps gets the fraction of its packets and bytes equal to the
     overlap's share of its duration. A zero-length flow stays whole in its
-    start minute. Each flow yields one row per minute spanned (bounded by
-    the collector's active timeout) before the usual two-endpoint fan-out,
-    and the keyed sum is partially aggregated before its one shuffle.
+    start minute. Each flow yields one row per minute spanned (a few, under a
+    collector's active timeout) before the usual two-endpoint fan-out, and
+    the keyed sum is partially aggregated before its one shuffle.
     """
     width_us = cfg.bucket_seconds * 1_000_000
     start_us = F.unix_micros("start_ts")
@@ -141,7 +145,15 @@ def spread_minute_profile(flows: DataFrame, cfg: FlowDefaults = DEFAULTS) -> Dat
     # Last bucket touched by [s, e): e itself is excluded unless the flow has no length.
     last_point = F.greatest(F.col("e_us") - 1, F.col("s_us"))
     last = last_point - F.pmod(last_point, F.lit(width_us))
-    per_min = spans.select("*", F.explode(F.sequence(first, last, F.lit(width_us))).alias("m_us"))
+    # Two-level generation keeps every generated array small, even for a flow
+    # whose stated duration is absurdly long: first chunks of SPREAD_CHUNK buckets,
+    # then the buckets inside each chunk.
+    chunk_us = width_us * SPREAD_CHUNK
+    chunks = (spans.select("*", first.alias("f_us"), last.alias("l_us"))
+              .select("*", F.explode(F.sequence(F.col("f_us"), F.col("l_us"), F.lit(chunk_us))).alias("c_us")))
+    chunk_end = F.least(F.col("l_us"), F.col("c_us") + (chunk_us - width_us))
+    per_min = chunks.select("source_file", "src_ip", "dst_ip", "packets", "bytes", "s_us", "e_us",
+                            F.explode(F.sequence(F.col("c_us"), chunk_end, F.lit(width_us))).alias("m_us"))
     overlap = (F.least(F.col("e_us"), F.col("m_us") + width_us) - F.greatest(F.col("s_us"), F.col("m_us")))
     length = F.col("e_us") - F.col("s_us")
     share = F.when(length == 0, F.lit(1.0)).otherwise(overlap.cast("double") / length)

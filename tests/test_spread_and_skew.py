@@ -43,6 +43,23 @@ def test_spread_shares_bytes_by_overlap(spark):
     assert len(got) == 10
 
 
+def test_spread_over_several_days(spark):
+    # 3 days and 90 s from 23:59:30 ends on the boundary 00:01:00, so the last
+    # minute touched is 00:00: 4,322 minutes, over four one-day chunks.
+    minutes = 3 * 1440 + 2
+    flows = _flows(spark, [("nfcapd.202402272355.r1", "2024-02-27 23:59:30", (3 * 86400 + 90) * 1000,
+                            "10.0.0.1", "10.0.0.2", 4323, 4323 * 600)])
+    rows = spread_minute_profile(flows).where("ip = '10.0.0.1'").orderBy("minute").collect()
+    assert len(rows) == minutes
+    assert len({r.minute for r in rows}) == minutes
+    assert rows[0].minute == _ts("2024-02-27 23:59:00") and rows[-1].minute == _ts("2024-03-02 00:00:00")
+    assert sum(r.fwd_bytes for r in rows) == pytest.approx(4323 * 600)
+    # Each whole minute gets 60 s of the 259,290 s flow.
+    whole = 4323 * 600 * 60 / (3 * 86400 + 90)
+    assert rows[0].fwd_bytes == pytest.approx(whole / 2)
+    assert all(r.fwd_bytes == pytest.approx(whole) for r in rows[1:])
+
+
 def test_spread_keeps_every_byte(spark, sf_dir):
     spread = (q.spread_minute_profile(spark, sf_dir).groupBy("source_file", "ip")
               .agg(F.sum("fwd_bytes").alias("s_fwd"), F.sum("bwd_bytes").alias("s_bwd"),
