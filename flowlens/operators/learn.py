@@ -175,22 +175,40 @@ def traffic_forecast(pooled_profile: DataFrame, lookback_hours: int = 3, season_
 
     For every hour of each zone's series (gap hours count as zero) and for
     the hour after the last, the forecast is the mean of the previous
-    ``lookback_hours`` hours, blended half and half with the same hour a
-    season earlier when that hour is in the series. Windows are per zone over
-    hourly totals, so each task holds one zone's hour index.
+    ``lookback_hours`` hours of the series, blended half and half with the
+    same hour a season earlier when that hour is in the series.
+
+    No step orders a whole zone: each hour's total is sent to the hours it
+    is a predecessor of and summed there, the seasonal value is an equi-join
+    on the hour a season back, and the hour grid is built in day chunks
+    spread over tasks.
     """
     hourly = (pooled_profile.withColumn("zone", zone_of("ip", cfg.markers, cfg.match))
               .groupBy("zone", F.date_trunc("hour", "end_minute").alias("hour"))
-              .agg(F.sum("fwd_bytes").alias("bytes"), F.sum("fwd_flows").alias("flows")))
-    bounds = hourly.groupBy("zone").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = bounds.select("zone", F.explode(F.sequence("lo", F.timestamp_add("HOUR", F.lit(1), F.col("hi")),
-                                                      F.expr("INTERVAL 1 HOUR"))).alias("hour"), "hi")
-    series = grid.join(hourly, ["zone", "hour"], "left")
-    w = Window.partitionBy("zone").orderBy("hour")
-    trail = F.avg(F.coalesce("bytes", F.lit(0))).over(w.rowsBetween(-lookback_hours, -1))
-    season = F.lag(F.coalesce("bytes", F.lit(0)), season_hours).over(w)
+              .agg(F.sum("fwd_bytes").alias("bytes")))
+    bounds = (hourly.groupBy("zone").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+              .withColumn("top", F.timestamp_add("HOUR", F.lit(1), F.col("hi"))))
+    days = (bounds.select("zone", "lo", "hi", "top",
+                          F.explode(F.sequence("lo", "top", F.expr("INTERVAL 1440 MINUTES"))).alias("day"))
+            .repartition("zone", "day"))
+    day_end = F.least(F.col("top"), F.timestamp_add("HOUR", F.lit(23), F.col("day")))
+    grid = days.select("zone", "lo", "hi",
+                       F.explode(F.sequence("day", day_end, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    trail_sum = (hourly.select("zone", "hour", "bytes",
+                               F.explode(F.sequence(F.lit(1), F.lit(lookback_hours))).alias("k"))
+                 .select("zone", F.timestamp_add("HOUR", F.col("k"), F.col("hour")).alias("hour"), "bytes")
+                 .groupBy("zone", "hour").agg(F.sum("bytes").alias("trail_sum")))
+    season_src = hourly.select("zone", F.timestamp_add("HOUR", F.lit(season_hours), F.col("hour")).alias("hour"),
+                               F.col("bytes").alias("season_bytes"))
+    prior = F.least(F.lit(lookback_hours).cast("bigint"), F.timestamp_diff("HOUR", F.col("lo"), F.col("hour")))
+    trail = F.when(prior > 0, F.coalesce("trail_sum", F.lit(0)) / prior)
+    back = F.timestamp_add("HOUR", F.lit(-season_hours), F.col("hour"))
+    season = F.when(back >= F.col("lo"), F.coalesce("season_bytes", F.lit(0)))
     forecast = F.when(season.isNotNull(), 0.5 * trail + 0.5 * season).otherwise(trail)
-    return (series.select("zone", "hour",
-                          F.when(F.col("hour") <= F.col("hi"), F.coalesce("bytes", F.lit(0))).alias("actual_bytes"),
-                          forecast.alias("forecast_bytes"))
+    return (grid.join(hourly, ["zone", "hour"], "left")
+            .join(trail_sum, ["zone", "hour"], "left")
+            .join(season_src, ["zone", "hour"], "left")
+            .select("zone", "hour",
+                    F.when(F.col("hour") <= F.col("hi"), F.coalesce("bytes", F.lit(0))).alias("actual_bytes"),
+                    forecast.alias("forecast_bytes"))
             .where(F.col("forecast_bytes").isNotNull()))

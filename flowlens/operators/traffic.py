@@ -55,8 +55,12 @@ def network_minute_series(flows: DataFrame, span: int = 15, cfg: FlowDefaults =
     per_min = (with_end_minute(flows.select("start_ts", "duration_ms", "bytes"), cfg)
                .groupBy("end_minute").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes")))
     bounds = per_min.agg(F.min("end_minute").alias("lo"), F.max("end_minute").alias("hi"))
-    series = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
-                           "lo")
+    # The grid is built as day chunks, spread over tasks, then the minutes of
+    # each chunk, so a long period is neither one array nor one task.
+    days = (bounds.select("lo", "hi", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1440 MINUTES"))).alias("day"))
+            .repartition("day"))
+    day_end = F.least(F.col("hi"), F.timestamp_add("MINUTE", F.lit(1439), F.col("day")))
+    series = days.select(F.explode(F.sequence("day", day_end, F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "lo")
     spread = (per_min.select(F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("k"), "end_minute", "bytes")
               .select(F.timestamp_add("MINUTE", F.col("k"), F.col("end_minute")).alias("minute"), "bytes")
               .groupBy("minute").agg(F.sum("bytes").alias("sum_span")))

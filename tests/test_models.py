@@ -120,6 +120,27 @@ def test_forecast_uses_only_earlier_hours(spark, sf_dir):
         assert first["forecast_bytes"] >= 0
 
 
+def test_forecast_matches_a_rolling_brute_force(spark, sf_dir):
+    from flowlens.functions.markers import zone_of
+    hourly = (q.profile(spark, sf_dir, per_file=False).withColumn("zone", zone_of("ip"))
+              .groupBy("zone", F.date_trunc("hour", "end_minute").alias("hour"))
+              .agg(F.sum("fwd_bytes").alias("bytes")).toPandas())
+    expected = {}
+    for zone, g in hourly.groupby("zone"):
+        s = g.set_index("hour")["bytes"].astype(float)
+        idx = pd.date_range(s.index.min(), s.index.max() + pd.Timedelta(hours=1), freq="h")
+        full = s.reindex(idx).fillna(0.0)
+        trail = full.shift(1).rolling(3, min_periods=1).mean()
+        season = full.shift(24)
+        fc = (0.5 * trail + 0.5 * season).where(season.notna(), trail)
+        for h, v in fc.items():
+            if not math.isnan(v):
+                expected[(zone, h.to_pydatetime())] = v
+    got = {(r.zone, r.hour): r.forecast_bytes for r in q.traffic_forecast(spark, sf_dir).collect()}
+    assert set(got) == set(expected)
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-9, abs_tol=1e-6) for k in got)
+
+
 def test_attack_classifier_output_shape(spark, sf_dir):
     out = q.attack_classifier(spark, sf_dir)
     assert out.columns == ["ip", "end_minute", "label", "predicted"]
