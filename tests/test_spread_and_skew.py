@@ -140,3 +140,22 @@ def test_new_peer_counts_by_hour(spark):
     got = sorted((r.hour.hour, r.peers, r.new_peers, r.returning_peers, r.known_peers)
                  for r in new_peer_counts(flows).collect())
     assert got == [(10, 1, 1, 0, 1), (12, 2, 1, 1, 2), (14, 1, 1, 0, 3)]
+
+
+def test_added_query_columns(spark, sf_dir):
+    assert q.spread_minute_profile(spark, sf_dir).columns == [
+        "source_file", "ip", "minute", "fwd_flows", "bwd_flows", "fwd_packets", "fwd_bytes", "bwd_packets",
+        "bwd_bytes"]
+    assert q.collector_clock_skew(spark, sf_dir).columns == [
+        "collector", "hour", "files", "flows", "late_flows", "early_flows", "max_overrun_s", "mean_last_end_offset_s"]
+    assert q.periodic_contacts(spark, sf_dir).columns == [
+        "inner_ip", "outer_ip", "flows", "contact_times", "first_start", "last_start", "mean_gap_s", "gap_std_s",
+        "gap_cv", "regular"]
+    assert q.new_peer_counts(spark, sf_dir).columns == [
+        "inner_ip", "hour", "peers", "new_peers", "returning_peers", "known_peers"]
+
+
+def test_periodic_contacts_needs_two_contacts(spark):
+    from flowlens.operators.peers import periodic_contacts
+    with pytest.raises(ValueError):
+        periodic_contacts(_flows(spark, []), min_starts=1)
