@@ -220,3 +220,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, and its columns as they are.
+
+    Rows without an id are all kept, and so are repeated rows of a kept document.
+    """
+    surplus = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")

@@ -2,12 +2,66 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.llm import near_duplicates as near
+from flowlens.llm import (bpe, decontamination, near_duplicates as near, passages, quality, secrets, sharding, toxicity,
+                          warc)
+from flowlens.session import run_folder
 from flowlens.sources.tables import read_table
 
+SHARDS = 24
+
+
+def tokenizer_file() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another one."""
+    return passages.documents_sharing_passages(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold items of ``benchmark``."""
+    return decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``."""
     return near.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text counts of ``documents`` and whether the quality rules keep them."""
+    return quality.quality_report(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of ``documents``, learned from the labels of those that aren't held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity.score_documents(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of the tokens of ``documents`` and of the text decoded from them."""
+    return bpe.round_trip_digests(read_table(spark, sf_dir, "documents"), tokenizer_file())
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and slot of each of ``documents`` in a reproducible shuffle."""
+    return sharding.shuffled_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in the texts of ``documents``."""
+    return secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write ``pages`` to WARC archives and list the records read back from them."""
+    folder = run_folder(spark, "warc")
+    manifest = warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
