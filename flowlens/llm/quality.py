@@ -197,7 +197,6 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns as they are."""
     ws = Workspace(docs.sparkSession, "quality")
     own = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    rows = docs.select(*own, "text", "lang", "source")
-    pools, model = fit(ws, ws.save(measure(docs.select("lang", "source", "text")).drop("text")))
-    kept = judge(measure(rows), pools, model).where("quality.kept")
+    measured = ws.save(measure(docs.select(*own, "text", "lang", "source")).drop("text"))
+    kept = judge(measured, *fit(ws, measured.select("lang", "source", "quality"))).where("quality.kept")
     return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
