@@ -31,3 +31,8 @@ def is_monitored(col: Column | str, markers=MONITORED_MARKERS, match: str = "sub
 def zone_of(ip: Column | str, markers=MONITORED_MARKERS, match: str = "substring") -> Column:
     """'inner' for a monitored address, otherwise 'outer'."""
     return F.when(is_monitored(ip, markers, match), F.lit("inner")).otherwise(F.lit("outer"))
+
+
+def trimmed(name: str) -> Column:
+    """A column's text without the white space around it, tabs and line ends included."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 MINUTE_LABEL_FORMAT = "yyyy-MM-dd-HH:mm"
 
 
+#: 10000-01-01 in milliseconds since 1970: timestamps end before it.
+END_OF_TIME_MS = 253_402_300_800_000
+
+
+def has_end(start_ts: Column, duration_ms: Column) -> Column:
+    """Whether a timestamp can hold the end of a flow."""
+    return duration_ms < F.lit(END_OF_TIME_MS) - F.unix_millis(start_ts)
+
+
 def end_time(start_ts: Column | str = "start_ts", duration_ms: Column | str = "duration_ms") -> Column:
     """Start plus duration, on the real calendar."""
     s = F.col(start_ts) if isinstance(start_ts, str) else start_ts

@@ -54,7 +54,7 @@ def glue_units(raw: Column, units: dict[str, int]) -> Column:
 def timestamp_of(date_tok: Column, time_tok: Column) -> Column:
     """UTC timestamp of 'yyyy-MM-dd HH:mm:ss[.f{1,3}]', null unless real."""
     text = F.concat_ws(" ", date_tok, time_tok)
-    shape_ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$")
+    shape_ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?\z")
     # The trailing 'Z' reads the wall clock as UTC whatever the session zone;
     # impossible dates and times (30 February, 24:00) give null.
     return F.when(shape_ok, F.concat(text, F.lit("Z")).try_cast("timestamp"))
@@ -62,14 +62,14 @@ def timestamp_of(date_tok: Column, time_tok: Column) -> Column:
 
 def duration_ms_of(tok: Column) -> Column:
     """Seconds with at most three decimals as whole milliseconds, else null."""
-    shape_ok = tok.rlike(r"^\d+(\.\d{1,3})?$")
+    shape_ok = tok.rlike(r"^\d+(\.\d{1,3})?\z")
     millis = F.try_multiply(tok.try_cast("decimal(30,3)"), F.lit(1000))
     return F.when(shape_ok, millis.try_cast("bigint"))
 
 
 def endpoint_ok(tok: Column) -> Column:
     """Exactly one ':' with text on both sides."""
-    return tok.rlike(r"^[^:]+:[^:]+$")
+    return tok.rlike(r"^[^:]+:[^:]+\z")
 
 
 def quantity_of(tok: Column, units: dict[str, int]) -> Column:
@@ -80,11 +80,13 @@ def quantity_of(tok: Column, units: dict[str, int]) -> Column:
         factor = F.when(last == name, F.lit(mult)).otherwise(factor)
     has_unit = factor.isNotNull()
     number = F.when(has_unit, F.substring(tok, 1, F.length(tok) - 1)).otherwise(tok)
-    shape_ok = F.when(has_unit, number.rlike(r"^\d+(\.\d+)?$")).otherwise(number.rlike(r"^\d+$"))
+    shape_ok = F.when(has_unit, number.rlike(r"^\d+(\.\d+)?\z")).otherwise(number.rlike(r"^\d+\z"))
     plain = number.try_cast("bigint")
-    scaled = F.floor(F.try_multiply(number.try_cast("decimal(38,10)"), factor.cast("decimal(20,0)"))).try_cast("bigint")
+    # These precisions keep all 12 decimals of the product, so it is truncated but never rounded.
+    exact = F.regexp_replace(number, r"(\.\d{12})\d+", "$1").try_cast("decimal(29,12)")
+    scaled = F.floor(F.try_multiply(exact, factor.cast("decimal(8,0)"))).try_cast("bigint")
     return F.when(shape_ok, F.when(has_unit, scaled).otherwise(plain))
 
 
 def whole_number(tok: Column) -> Column:
-    return F.when(tok.rlike(r"^\d+$"), tok.try_cast("bigint"))
+    return F.when(tok.rlike(r"^\d+\z"), tok.try_cast("bigint"))

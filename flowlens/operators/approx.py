@@ -40,13 +40,12 @@ def flow_size_quantiles_approx(flows: DataFrame, accuracy: int = 10000, cfg: Flo
 def heavy_hitters(flows: DataFrame, phi: float = 0.01, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
     """Sources sending more than ``phi`` of an hour's bytes, with the hour's total.
 
-    Per-(hour, source) sums and per-hour totals are both partial/final
-    aggregations; the totals side has one row per hour.
+    The hour's total is the sum over its sources' totals, which are computed once.
     """
     base = with_end_minute(flows.select("start_ts", "duration_ms", "src_ip", "bytes"), cfg) \
         .select(F.date_trunc("hour", "end_ts").alias("hour"), "src_ip", "bytes")
-    per_src = base.groupBy("hour", "src_ip").agg(F.sum("bytes").alias("b"))
-    totals = base.groupBy("hour").agg(F.sum("bytes").alias("total"))
+    per_src = base.groupBy("hour", "src_ip").agg(F.sum("bytes").alias("b")).checkpoint()
+    totals = per_src.groupBy("hour").agg(F.sum("b").alias("total"))
     return (per_src.join(totals, "hour")
             .where(F.col("b") > F.lit(phi) * F.col("total"))
             .select("hour", "src_ip", F.col("b").cast("double").alias("bytes_est"), "total"))

@@ -21,6 +21,7 @@ from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.functions.markers import is_monitored, zone_of
 from flowlens.operators.enrich import with_end_minute
 from flowlens.plans.joins import checked_broadcast
+from flowlens.functions.markers import trimmed
 
 KMEANS_FEATURES = ("fwd_flows", "bwd_flows", "fwd_bytes", "bwd_bytes",
                    "fwd_mean_bytes", "bwd_mean_bytes", "fwd_avg_duration", "bwd_avg_duration")
@@ -41,7 +42,7 @@ def _nearest(centres: list[list[float]], dims: int) -> Column:
     return F.least(*cands) if len(cands) > 1 else cands[0]
 
 
-def kmeans_host_minutes(pooled_profile: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_host_minutes(pooled_profile: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Cluster host-minutes by their log-scaled traffic profile.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd
@@ -74,6 +75,8 @@ def kmeans_host_minutes(pooled_profile: DataFrame, k: int = 8, seed: int = 7, ma
         centres = new
         if moved == 0 and not empty:
             break
+    else:
+        raise RuntimeError(f"the clusters still change after {max_rounds} rounds; allow more")
     near = _nearest(centres, dims)
     return pts.select("ip", "end_minute", near.getField("j").cast("bigint").alias("cluster"),
                       F.sqrt(near.getField("d2")).alias("distance"))
@@ -108,7 +111,7 @@ def host_minute_features(pooled_profile: DataFrame, flows: DataFrame, cfg: FlowD
 def label_examples(features: DataFrame, labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Attach the analyst label overlapping each host-minute ('none' if none);
     minutes under two different labels are left out."""
-    lab = labels.select(F.trim("ip").alias("ip"), "label", "starts_at", "ends_at")
+    lab = labels.select(trimmed("ip").alias("ip"), "label", "starts_at", "ends_at")
     keys = features.select("ip", "end_minute")
     minute_end = F.timestamp_add("SECOND", F.lit(bucket_seconds), F.col("end_minute"))
     hits = (keys.join(checked_broadcast(lab), "ip")
@@ -185,7 +188,8 @@ def traffic_forecast(pooled_profile: DataFrame, lookback_hours: int = 3, season_
     """
     hourly = (pooled_profile.withColumn("zone", zone_of("ip", cfg.markers, cfg.match))
               .groupBy("zone", F.date_trunc("hour", "end_minute").alias("hour"))
-              .agg(F.sum("fwd_bytes").alias("bytes")))
+              .agg(F.sum("fwd_bytes").alias("bytes"))
+              .checkpoint())  # hourly totals, read by all steps below; the logs are parsed once
     bounds = (hourly.groupBy("zone").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
               .withColumn("top", F.timestamp_add("HOUR", F.lit(1), F.col("hi"))))
     days = (bounds.select("zone", "lo", "hi", "top",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.functions.markers import is_monitored
 from flowlens.functions import tokens as T
+from flowlens.functions.timefmt import has_end
 
 PARSED_COLUMNS = ("source_file", "value", "reject_reason", "start_ts", "duration_ms", "protocol",
                   "src_ip", "src_port", "dst_ip", "dst_port", "packets", "bytes", "flows")
@@ -40,7 +41,7 @@ def parse_flow_lines(lines: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFram
     ``PARSED_COLUMNS``. ``reject_reason`` is null for a valid flow; for a
     rejected line it names the first failed check, in the order
     token_count, timestamp, duration, endpoint, quantity, and the typed
-    columns stay null.
+    columns stay null. A duration that ends after the year 9999 fails too.
     """
     units = dict(cfg.units)
     split = lines.select("source_file", "value", T.split_tokens(F.col("value")).alias("_split"))
@@ -64,7 +65,7 @@ def parse_flow_lines(lines: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFram
     n = F.col("_n")
     reason = (F.when(~n.isin(8, 9), F.lit("token_count"))
               .when(F.col("_start_ts").isNull(), F.lit("timestamp"))
-              .when(F.col("_duration_ms").isNull(), F.lit("duration"))
+              .when(F.col("_duration_ms").isNull() | ~has_end(F.col("_start_ts"), F.col("_duration_ms")), F.lit("duration"))
               .when(~F.col("_ep_ok"), F.lit("endpoint"))
               .when(F.col("_packets").isNull() | F.col("_bytes").isNull(), F.lit("quantity")))
     step3 = step2.select("*", reason.alias("reject_reason"))

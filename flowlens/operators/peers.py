@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.functions.markers import is_monitored
 from flowlens.operators.enrich import fan_out, orient_endpoints, with_end_minute
+from flowlens.functions.markers import trimmed
 from flowlens.plans.joins import checked_broadcast
 
 
@@ -59,7 +60,7 @@ def inner_service_ports(flows: DataFrame, protocols=("TCP", "UDP"), cfg: FlowDef
 def incident_traffic(flows: DataFrame, labels: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
     """Traffic of each labelled host inside its labelled interval (ends included;
     an open case has no end). Labels without matching flows report zeros."""
-    lab = labels.select("label_id", F.trim(F.col("ip")).alias("ip"), "label", "starts_at", "ends_at")
+    lab = labels.select("label_id", trimmed("ip").alias("ip"), "label", "starts_at", "ends_at")
     # Each flow once per distinct endpoint, so a self-flow is not counted twice.
     ends = (with_end_minute(flows.select("start_ts", "duration_ms", "src_ip", "dst_ip", "dst_port", "bytes"), cfg)
             .select("*", F.explode(F.array_distinct(F.array("src_ip", "dst_ip"))).alias("ip")))

@@ -35,6 +35,11 @@ def profile_columns(cfg: FlowDefaults = DEFAULTS) -> list[str]:
     return [f"{d}_{m}" for d in DIRECTIONS for m in metric_names(cfg)]
 
 
+def _total(is_d: Column, value: Column) -> Column:
+    """Sum over a direction; a total beyond 64 bits stays at the largest 64-bit number."""
+    return F.when(F.count_if(is_d) > 0, F.coalesce(F.try_sum(F.when(is_d, value)), F.lit(2**63 - 1)))
+
+
 def _aggregates(d: str, is_d: Column, cfg: FlowDefaults) -> list[Column]:
     b = F.col("bytes")
     dur = F.col("duration_ms")
@@ -47,13 +52,13 @@ def _aggregates(d: str, is_d: Column, cfg: FlowDefaults) -> list[Column]:
         bins.append(F.count_if(cond).alias(f"_{d}_bin{i}"))
     return [
         F.count_if(is_d).alias(f"_{d}_n"),
-        F.sum(F.when(is_d, F.col("packets"))).alias(f"_{d}_packets"),
-        F.sum(F.when(is_d, b)).alias(f"_{d}_bytes"),
+        _total(is_d, F.col("packets")).alias(f"_{d}_packets"),
+        _total(is_d, b).alias(f"_{d}_bytes"),
         F.min(F.when(is_d, b)).alias(f"_{d}_min"),
         F.max(F.when(is_d, b)).alias(f"_{d}_max"),
-        F.sum(F.when(is_d, dur)).alias(f"_{d}_dur"),
+        _total(is_d, dur).alias(f"_{d}_dur"),
         F.count_if(is_d & (dur > cfg.long_flow_ms)).alias(f"_{d}_long"),
-        F.sum(F.when(is_d, b.cast("decimal(38,0)") * b.cast("decimal(38,0)"))).alias(f"_{d}_sq"),
+        F.try_sum(F.when(is_d, b.cast("decimal(38,0)") * b.cast("decimal(38,0)"))).alias(f"_{d}_sq"),
         *bins,
     ]
 
@@ -61,13 +66,17 @@ def _aggregates(d: str, is_d: Column, cfg: FlowDefaults) -> list[Column]:
 def _std(d: str) -> Column:
     """sqrt(floor(S / n)) with S = sum of (b - m)^2 and m = floor(sum / n).
 
-    S = Q - 2 m T + n m^2 over exact decimals (Q = sum of squares, T = sum).
-    The floor is taken as (S - S mod n) / n, an exact decimal quotient;
-    decimal ``div`` would wrap silently on overflow.
+    S = Q - m (2 T - n m) over exact decimals (Q = sum of squares, T = sum).
+    The floor is taken as (S - S mod n) / n, an exact decimal quotient while it
+    fits; beyond 30 digits, a double holds the result as well. If not even Q
+    fits 38 digits, half the range stands in, which no deviation exceeds.
     """
-    ss = (f"(CAST(_{d}_sq AS DECIMAL(38,0)) - 2 * CAST(_{d}_mean AS DECIMAL(38,0)) * CAST(_{d}_bytes AS DECIMAL(38,0))"
-          f" + CAST(_{d}_n AS DECIMAL(38,0)) * CAST(_{d}_mean AS DECIMAL(38,0)) * CAST(_{d}_mean AS DECIMAL(38,0)))")
-    return F.expr(f"IF(_{d}_n > 0, SQRT(CAST(({ss} - {ss} % _{d}_n) / _{d}_n AS DOUBLE)), 0.0D)")
+    mean, total, n = (f"CAST(_{d}_{c} AS DECIMAL(19,0))" for c in ("mean", "bytes", "n"))
+    ss = f"try_subtract(_{d}_sq, try_multiply({mean}, CAST(2 * {total} - {n} * {mean} AS DECIMAL(19,0))))"
+    return F.expr(f"""CASE WHEN _{d}_n = 0 THEN 0.0D
+        WHEN {ss} IS NULL THEN (CAST(_{d}_max AS DOUBLE) - _{d}_min) / 2
+        WHEN {ss} < 1e30BD THEN SQRT(CAST(({ss} - {ss} % _{d}_n) / _{d}_n AS DOUBLE))
+        ELSE SQRT(CAST({ss} AS DOUBLE) / _{d}_n) END""")
 
 
 def _finish(d: str, cfg: FlowDefaults) -> list[Column]:

@@ -37,25 +37,22 @@ def ingest_quality_report(files: DataFrame, lines: DataFrame, parsed: DataFrame,
     """One row per selected file: total, monitored, valid, rejected, repeated lines
     and flows that ended before the file's capture window.
 
-    Three per-file partial aggregations are joined on the file name; each
-    side has one row per file, so the joins are small.
+    Parsed lines are grouped once by file and text, which also tells repeats,
+    and then rolled up by file; the joins take one row per file.
     """
     totals = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_lines"))
     ok = F.col("reject_reason").isNull()
     flows = with_end_minute(parsed.select("source_file", "value", "reject_reason", "start_ts", "duration_ms"), cfg)
     late = ok & (F.col("end_ts") < window_start(F.col("source_file")))
-    per_file = flows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("monitored"),
-        F.count_if(ok).alias("valid"),
-        F.count_if(~ok).alias("rejected"),
-        F.count_if(late).alias("_late"))
-    distinct_valid = (valid_flows(parsed).select("source_file", "value").distinct()
-                      .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct_valid")))
+    texts = flows.groupBy("source_file", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("ok"), F.count_if(late).alias("late"))
+    per_file = texts.groupBy("source_file").agg(
+        F.sum("n").alias("monitored"), F.sum("ok").alias("valid"), F.sum(F.col("n") - F.col("ok")).alias("rejected"),
+        F.sum("late").alias("_late"), F.count_if(F.col("ok") > 0).alias("_distinct_valid"))
     z = F.lit(0).cast("bigint")
     return (files.select("source_file")
             .join(totals, "source_file", "left")
             .join(per_file, "source_file", "left")
-            .join(distinct_valid, "source_file", "left")
             .select("source_file",
                     F.coalesce("total_lines", z).alias("total_lines"),
                     F.coalesce("monitored", z).alias("monitored"),

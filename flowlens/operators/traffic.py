@@ -53,7 +53,8 @@ def network_minute_series(flows: DataFrame, span: int = 15, cfg: FlowDefaults =
     divides by the number of series minutes in the window.
     """
     per_min = (with_end_minute(flows.select("start_ts", "duration_ms", "bytes"), cfg)
-               .groupBy("end_minute").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes")))
+               .groupBy("end_minute").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
+               .checkpoint())  # a row for each minute, read by all steps below; the logs are parsed once
     bounds = per_min.agg(F.min("end_minute").alias("lo"), F.max("end_minute").alias("hi"))
     # The grid is built as day chunks, spread over tasks, then the minutes of
     # each chunk, so a long period is neither one array nor one task.

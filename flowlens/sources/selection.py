@@ -30,13 +30,15 @@ def selected_lines(lines: DataFrame, listing: DataFrame, cfg: FlowDefaults = DEF
     """(source_file, value) of every line of a selected file, repeats kept.
 
     The name rule is applied to the lines themselves, so it reaches the
-    Parquet scan; the semi join then keeps only paths the listing shows as
-    regular files. The listing side is broadcast only below a checked size.
+    Parquet scan. Paths that pass it but that the listing doesn't show as
+    regular files are found from the path column alone; usually there are none,
+    and the lines are read without a join. Log text is never shuffled for this.
     """
+    named = lines.where(name_selected(F.col("path"), cfg.prefix))
     files = selected_files(listing, cfg).select("source_file")
-    pre = lines.where(name_selected(F.col("path"), cfg.prefix)).select(
-        F.col("path").alias("source_file"), "value")
-    return pre.join(checked_broadcast(files), "source_file", "left_semi")
+    unlisted = named.select(F.col("path").alias("source_file")).distinct().join(files, "source_file", "left_anti")
+    pre = named.select(F.col("path").alias("source_file"), "value")
+    return pre if unlisted.isEmpty() else pre.join(checked_broadcast(unlisted), "source_file", "left_anti")
 
 
 def log_file_selection(lines: DataFrame, listing: DataFrame, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
