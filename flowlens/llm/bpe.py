@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from flowlens.llm.text import slices
 
 #: Distinct words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Added to the code of a word's last character, so that word ends match only each other.
 WORD_END = 0x10000
 
