@@ -43,20 +43,21 @@ class SentenceModel:
         return self.bias + sum(self.weights.get(w, 0.0) for w in words)
 
 
-def features(sentence: str) -> set[str]:
-    """The words of a sentence, and their first four letters, so that other endings of a word count too."""
-    words = set(_WORD.findall(sentence.lower()))
+def features(text: str) -> set[str]:
+    """The words of a text, and their first four letters, so that other endings of a word count too."""
+    words = set(_WORD.findall(text.lower()))
     return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
 
 
-def sentences(text: str) -> list[set[str]]:
-    return [found for s in _SENTENCE.split(text) if (found := features(s))]
+def sentences(text: str) -> Iterator[set[str]]:
+    return (found for s in _SENTENCE.split(text) if (found := features(s)))
 
 
-def _telling_words(documents: list[set[str]], toxic: np.ndarray) -> list[str]:
+def _telling_words(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Words whose documents are toxic significantly more or less often than others."""
     seen, bad = Counter(), Counter()
-    for words, label in zip(documents, toxic):
+    for text, label in zip(texts, toxic):
+        words = features(text)
         seen.update(words)
         if label:
             bad.update(words)
@@ -70,11 +71,10 @@ def learn(texts: list[str], labels: list[int]) -> SentenceModel:
     toxic = np.array(labels, bool)
     if not len(toxic) or toxic.all() or not toxic.any():
         return SentenceModel(float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))) if len(toxic) else -5.0, {})
-    split = [sentences(t) for t in texts]
-    words = _telling_words([set().union(*s) for s in split], toxic)
+    words = _telling_words(texts, toxic)
     index = {w: i for i, w in enumerate(words)}
     # Sentences without a telling word differ only in number.
-    found = [(d, [index[w] for w in s if w in index]) for d, parts in enumerate(split) for s in parts]
+    found = [(d, [index[w] for w in s if w in index]) for d, text in enumerate(texts) for s in sentences(text)]
     plain = np.bincount([d for d, s in found if not s], minlength=len(toxic)).astype(float)
     telling = [(d, s) for d, s in found if s]
     owner = np.array([d for d, _ in telling], np.int64)
