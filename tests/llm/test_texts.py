@@ -7,6 +7,7 @@ import struct
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,6 +84,15 @@ def test_quality_counts_and_outliers(spark, odd):
     assert good.columns == docs.columns and good.count() == 300
 
 
+def test_orthonormal_columns_keep_their_span():
+    rng = np.random.default_rng(1)
+    columns = (rng.standard_normal((3000, 8)) * 10.0 ** -np.arange(8) @ rng.standard_normal((8, 8))).astype(np.float32)
+    got = decontamination.orthonormal(columns.copy())
+    assert np.allclose(got.T @ got, np.eye(8), atol=1e-4)
+    assert np.allclose(got @ (got.T @ columns), columns, atol=1e-4)
+    assert not decontamination.orthonormal(np.zeros((5, 2), np.float32)).any()
+
+
 def test_leaks_are_found_also_when_reworded(spark):
     rng = random.Random(6)
     texts = [[f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(150)] for _ in range(400)]
