@@ -291,8 +291,8 @@ def flow_logs_to_zone_files(spark, base_dir):
     from flowlens.session import run_folder
     from flowlens.sinks.zone_files import read_zone_files
     out = run_folder(spark, "zone-files")
-    export_zone_files(_tables(spark, base_dir), out)
-    return read_zone_files(spark, out)
+    export_zone_files(_tables(spark, base_dir), f"{out}/zones", parsed_dir=f"{out}/parsed")
+    return read_zone_files(spark, f"{out}/zones")
 
 
 def _table_run(spark, base_dir, with_ledger: bool):
@@ -303,7 +303,8 @@ def _table_run(spark, base_dir, with_ledger: bool):
     folder = run_folder(spark, "results-table")
     table = ParquetResultsTable(f"{folder}/results")
     audit = f"{folder}/audit"
-    rows = resume_into_table(spark, t, table, audit, ledger=t.ledger if with_ledger else None)
+    rows = resume_into_table(spark, t, table, audit, ledger=t.ledger if with_ledger else None,
+                             parsed_dir=f"{folder}/parsed")
     return rows, audit
 
 
