@@ -1,6 +1,6 @@
 """Bounded-error summaries for screening at scale.
 
-Distinct counts use HyperLogLog++ and quantiles Spark's Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, which stay small for few values, and quantiles Spark's Greenwald-Khanna
 summaries; both merge partial states, so the work is one partial and one
 final aggregation whatever the group sizes. Heavy hitters are exact: a
 keyed sum is already distributed, so no sketch is needed to bound memory.
@@ -21,11 +21,14 @@ def _fanned(flows: DataFrame, cfg: FlowDefaults) -> DataFrame:
                         F.when(F.col("is_fwd"), F.col("dst_ip")).otherwise(F.col("src_ip")).alias("peer"))
 
 
-def distinct_peers_approx(flows: DataFrame, rsd: float = 0.01, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
-    """Per (ip, hour): exact fan-out row count and estimated distinct peers."""
+def distinct_peers_approx(flows: DataFrame, log_buckets: int = 14, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
+    """Per (ip, hour): exact fan-out row count and estimated distinct peers.
+
+    A sketch has 2 ** ``log_buckets`` buckets at most; 14 gives a standard error of about 0.8%.
+    """
     return (_fanned(flows, cfg).groupBy("ip", "hour")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("peer", rsd).cast("double").alias("peers_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("peer", log_buckets)).cast("double").alias("peers_est")))
 
 
 def flow_size_quantiles_approx(flows: DataFrame, accuracy: int = 10000, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
