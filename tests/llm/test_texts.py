@@ -112,6 +112,18 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_long_items_are_found():
+    rng = random.Random(9)
+    vectors = np.random.default_rng(9).standard_normal((decontamination.TERMS, decontamination.RANK), np.float32)
+    items = [decontamination.make_item(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(n)))
+             for i, n in enumerate([5, 24, 25, 200, 300, 500, 500, 500, 500])]
+    searcher = decontamination.Searcher(items, vectors)
+    for item in items[3:]:
+        around = [f"x{rng.randrange(5000)}".encode() for _ in range(100)]
+        found = searcher.search(b" ".join(around[:47] + item.words + around[47:]))
+        assert [(f["item_id"], f["common_share"]) for f in found] == [(item.item_id, 1.0)]
+
+
 def test_secrets_are_told_from_references(spark):
     held_out = secrets.practice_findings(spark, 2000).withColumn("text", F.translate("text", "0123456789", "3790184256"))
     docs = held_out.withColumn("doc_id", F.monotonically_increasing_id()).cache()
