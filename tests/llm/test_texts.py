@@ -124,6 +124,17 @@ def test_long_items_are_found():
         assert [(f["item_id"], f["common_share"]) for f in found] == [(item.item_id, 1.0)]
 
 
+def test_leaks_of_words_that_few_texts_hold_are_found(spark):
+    rng = random.Random(10)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(12_000)]
+    items = [" ".join(f"rare{i}x{k}" for k in range(20)) for i in range(30)]
+    for i, item in enumerate(items):
+        texts[i * 400] += " " + item
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i * 400, i) for i in range(30)}
+
+
 def test_secrets_are_told_from_references(spark):
     held_out = secrets.practice_findings(spark, 2000).withColumn("text", F.translate("text", "0123456789", "3790184256"))
     docs = held_out.withColumn("doc_id", F.monotonically_increasing_id()).cache()
