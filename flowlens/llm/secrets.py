@@ -1,7 +1,8 @@
 """Secrets in texts: key-like strings, sorted from look-alikes by a random forest.
 
-Long strings with digits are candidates. Most are harmless: checksums, file
-names, numbers, parts of addresses. The forest judges each by its length, how
+Long strings with digits are candidates, and so is any value after a word that
+names a credential. Most are harmless: checksums, file names, numbers, parts of
+addresses, ordinary words. The forest judges each by its length, how
 its characters follow each other, how far dictionary words cover it, whether it
 is part of a path, and the words around it.
 """
@@ -29,12 +30,20 @@ COUNTED_WORDS = 300_000
 TREES, DEPTH = 40, 7
 PRACTICE_FINDINGS = 12_000
 MASK = "[secret]"
+#: Words that follow the name of a credential in ordinary writing.
+ORDINARY_WORDS = ["to", "of", "the", "is", "was", "for", "that", "and", "point", "question", "required", "must", "people", "time",
+                  "which", "number", "other", "between", "because", "none", "null", "true", "from", "with", "government"]
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 _LETTERS = re.compile(r"[^\W\d_]{3,}")
-_BEFORE = re.compile(r"([^\W\d_]+)[^\w]*$")
+_BEFORE = re.compile(r"([^\W\d_]+)(?:\W+is)?\W*$")
 #: Words before a value that name a credential, and such that name a harmless identifier.
 CREDENTIAL_NAMES = {"token", "secret", "password", "passwd", "key", "apikey", "credential", "credentials", "bearer", "auth"}
+#: A quoted value after such a name, or one up to the next space or parameter of an address.
+_NAMED = re.compile(r"(?i)(?<![^\W\d_])(?:" + "|".join(sorted(CREDENTIAL_NAMES, key=len, reverse=True)) + r""")(?![^\W_])["'`]?"""
+                    r"""(?:\s{0,9}(?:=>|:=|==?|:)\s{0,9}|\s{1,9}is\s{1,9}|\s{1,9})"""
+                    r"""(?=(?:"([^"\n]{1,500})"|'([^'\n]{1,500})'|`([^`\n]{1,500})`|((?:(?!&\w+=)[^\s"'`])(?:(?!&\w+=)\S)*)))""")
+_CLOSING = ".,;:)]}>\"'`"
 REFERENCE_NAMES = {"commit", "revision", "checksum", "digest", "sha", "md", "etag", "build", "id", "uuid", "isbn", "order"}
 
 
@@ -90,8 +99,26 @@ class Judge:
         return covered
 
     def candidates(self, text: str) -> list[dict]:
-        return [{"start": m.start(), "end": m.end(), "features": self.features(text, *m.span())}
-                for m in _CANDIDATE.finditer(text)]
+        """Spans to judge, in order. They overlap only where a quoted value of several words holds another one."""
+        spans, unquoted = [], False
+        for m in _NAMED.finditer(text):
+            start, end = m.span(m.lastindex)
+            # In {auth:{token:x}} and "secret key = x", the last name is the one that counts.
+            if unquoted and spans and start < spans[-1][1]:
+                spans.pop()
+            unquoted = m.lastindex == 4
+            if m.lastindex == 4:
+                end = start + len(text[start:end].rstrip(_CLOSING))
+            if start < end:
+                spans.append((start, end))
+        whole = [(start, end) for start, end in spans if not any(c.isspace() for c in text[start:end])]
+        at = 0
+        for m in _CANDIDATE.finditer(text):
+            while at < len(whole) and whole[at][1] <= m.start():
+                at += 1
+            if at == len(whole) or whole[at][0] >= m.end():
+                spans.append(m.span())
+        return [{"start": start, "end": end, "features": self.features(text, start, end)} for start, end in sorted(spans)]
 
 
 CANDIDATES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "features": pa.list_(pa.float64())}))
@@ -116,6 +143,8 @@ def practice_findings(spark: SparkSession, count: int = PRACTICE_FINDINGS) -> Da
 
     Random values stand once where credentials do and once where checksums,
     paths and other references do; numbers and words with digits are harmless.
+    Short values, with signs or of letters alone, stand where passwords do, and
+    ordinary words after the same names are harmless.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     value = F.element_at(F.array(
@@ -131,7 +160,20 @@ def practice_findings(spark: SparkSession, count: int = PRACTICE_FINDINGS) -> Da
     plain = [F.concat(F.lit("call "), number, number), F.concat(F.lit("order "), number, F.lit(" came")),
              F.concat(F.lit("write to another-person"), F.substring(number, 1, 3), F.lit("@mail.example.com")),
              F.concat(F.lit("the file summer-holiday-pictures-"), F.substring(number, 1, 4), F.lit(".zip"))]
-    made = ([(F.format_string(t, value), 1) for t in secret] + [(F.format_string(t, value), 0) for t in harmless]
+    letters = F.translate(F.substring(digest, 20, 20), "0123456789", "ghkmpqrvxz")
+    size = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(11)).cast("int")
+    mixed = F.substring(F.base64(F.unhex(digest)), 1, 40)
+    short = F.element_at(F.array(
+        F.concat(F.substring(mixed, 1, 3), F.lit("$"), F.substring(mixed, 4, 2), F.lit("!"), F.substring(mixed, 6, 4)),
+        letters.substr(F.lit(1), size + 8), mixed.substr(F.lit(1), size + 6),
+        F.concat(F.initcap(letters.substr(F.lit(1), F.lit(6))), F.substring(number, 1, 3), F.lit("#"))),
+        (F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4)) + 1).cast("int"))
+    password = ['password = "%s"', "password=%s", "passwd: %s", "secret = '%s'", "the password is %s"]
+    word = F.element_at(F.array(*map(F.lit, ORDINARY_WORDS)),
+                        (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(len(ORDINARY_WORDS))) + 1).cast("int"))
+    ordinary = ["the key %s", "a token %s", "the secret is %s", "password: %s", "the key, or auth %s"]
+    made = ([(F.format_string(t, short), 1) for t in password] + [(F.format_string(t, word), 0) for t in ordinary]
+            + [(F.format_string(t, value), 1) for t in secret] + [(F.format_string(t, value), 0) for t in harmless]
             + [(t, 0) for t in plain])
     rows = spark.range(-(-count // len(made)))
     return rows.select(F.inline(F.array(*[F.struct(t.alias("text"), F.lit(y).alias("is_secret")) for t, y in made])))
@@ -169,7 +211,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by MASK, and ``n_chars``, if there, adjusted."""
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", _text_key().alias("key"))
     spans = find_secrets(keyed, keep="key").distinct().groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("spans"))
+        F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("spans")).withColumn(
+        "spans", F.filter("spans", lambda s: ~F.exists("spans", lambda o: (o["start"] < s["start"]) & (o["end"] > s["start"]))))
     masked = F.aggregate("spans", F.col("text"), lambda t, s: F.concat(
         F.substring(t, F.lit(1), s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))
     joined = keyed.join(spans, "key", "left").withColumn("masked", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))

@@ -145,6 +145,18 @@ def test_secrets_are_told_from_references(spark):
     assert masked.columns == docs.columns and masked.count() >= 0.9 * docs.where("is_secret = 1").count()
 
 
+def test_short_and_broken_passwords_are_masked(spark):
+    # All values are made up for the test.
+    values = ["Tr4x$kq!9zVp", "xkqzvtrwpgh", "p7#Kd9!x", "aB3$eF6!hJ9$kL2", "QzXvKpWrTgHk"]
+    forms = ['password = "{}"', "password={} and more", "the password is {}, he said", '{{"password": "{}"}}', "db_password: {}",
+             "secret key = '{}'", '{{"auth":{{"token":"{}"}}}}']
+    prose = ["the key point of the matter", "a token of the people", "the secret is to wait"]
+    filler = " point matter people wait that which the of and to is a"
+    rows = [f.format(v) + filler for v in values for f in forms] + [p + filler for p in prose]
+    masked = [r.text for r in secrets.mask_secrets(spark.createDataFrame([(r,) for r in rows], "text string")).collect()]
+    assert sorted(masked) == sorted([f.format(secrets.MASK) + filler for _ in values for f in forms] + [p + filler for p in prose])
+
+
 def test_toxic_documents_and_sentences(spark):
     rng = random.Random(8)
     rows = []
