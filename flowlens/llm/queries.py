@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.llm import (bpe, decontamination, near_duplicates as near, passages, quality, secrets, sharding, toxicity,
-                          warc)
+from flowlens.llm import (bpe, decontamination, near_duplicates as near, passages, quality, ranked_search, secrets,
+                          sharding, token_files as files, toxicity, warc)
 from flowlens.session import run_folder
 from flowlens.sources.tables import read_table
 
@@ -19,6 +20,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another one."""
     return passages.documents_sharing_passages(read_table(spark, sf_dir, "documents"))
@@ -65,3 +71,16 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "warc")
     manifest = warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
     return warc.read_archives(manifest, folder, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of ``documents`` to binary files and look each document up in them."""
+    docs = read_table(spark, sf_dir, "documents")
+    written = files.write_token_files(docs, byte_tokenizer_file(), run_folder(spark, "token-files"))
+    return files.read_token_files(written, docs.select("doc_id").distinct()).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each item of ``benchmark`` best."""
+    return ranked_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
