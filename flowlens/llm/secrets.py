@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.text import slices
@@ -30,20 +30,23 @@ COUNTED_WORDS = 300_000
 TREES, DEPTH = 40, 7
 PRACTICE_FINDINGS = 12_000
 MASK = "[secret]"
-#: Words that follow the name of a credential in ordinary writing.
+#: Words and numbers that follow the name of a credential in ordinary writing and data.
 ORDINARY_WORDS = ["to", "of", "the", "is", "was", "for", "that", "and", "point", "question", "required", "must", "people", "time",
-                  "which", "number", "other", "between", "because", "none", "null", "true", "from", "with", "government"]
+                  "which", "number", "other", "between", "because", "none", "null", "true", "from", "with", "government",
+                  "I", "a", "5", "12", "0", "17345", "2024", "x", "id", "he"]
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 _LETTERS = re.compile(r"[^\W\d_]{3,}")
 _BEFORE = re.compile(r"([^\W\d_]+)(?:\W+is)?\W*$")
 #: Words before a value that name a credential, and such that name a harmless identifier.
 CREDENTIAL_NAMES = {"token", "secret", "password", "passwd", "key", "apikey", "credential", "credentials", "bearer", "auth"}
-#: A quoted value after such a name, or one up to the next space or parameter of an address.
-_NAMED = re.compile(r"(?i)(?<![^\W\d_])(?:" + "|".join(sorted(CREDENTIAL_NAMES, key=len, reverse=True)) + r""")(?![^\W_])["'`]?"""
-                    r"""(?:\s{0,9}(?:=>|:=|==?|:)\s{0,9}|\s{1,9}is\s{1,9}|\s{1,9})"""
-                    r"""(?=(?:"([^"\n]{1,500})"|'([^'\n]{1,500})'|`([^`\n]{1,500})`|((?:(?!&\w+=)[^\s"'`])(?:(?!&\w+=)\S)*)))""")
-_CLOSING = ".,;:)]}>\"'`"
+_NAME = "(?:" + "|".join(sorted(CREDENTIAL_NAMES, key=len, reverse=True)) + r")(?![^\W_])"
+#: A quoted value after such a name, or one up to the next space, comma, semicolon, bracket, quote or parameter of an address.
+#: Of several names in a row, as in "secret key = x", the last one has the value.
+_NAMED = re.compile(r"(?i)(?<![^\W\d_])" + _NAME + r"""["'`]?(?:\s{0,9}(?:=>|:=|==?|:)\s{0,9}|\s{1,9}is\s{1,9}|\s{1,9})"""
+                    r"""(?:(?="([^"\n]{1,500})")|(?='([^'\n]{1,500})')|(?=`([^`\n]{1,500})`)|(?!""" + _NAME
+                    + r""")((?:(?!&\w+=)[^\s"'`,;()\[\]{}<>])+))""")
+_CLOSING = ".:"
 REFERENCE_NAMES = {"commit", "revision", "checksum", "digest", "sha", "md", "etag", "build", "id", "uuid", "isbn", "order"}
 
 
@@ -62,6 +65,17 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
 
 
+def frequent_words(ws: Workspace, docs: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
+    """The words that most texts hold, with the numbers of texts: as many whole ranks as fit into ``most`` words."""
+    counts = ws.save(count_words(docs))
+    ranks = counts.groupBy("texts").agg(F.count("*").alias("words"))
+    fitting = ranks.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("texts")))).where(F.col("words") <= most)
+    least = fitting.agg(F.min("texts")).first()[0]
+    words = {} if least is None else {r.word: r.texts for r in counts.where(F.col("texts") >= least).collect()}
+    ws.drop(counts)
+    return words
+
+
 class Judge:
     """Finds candidates in a text and describes each by numbers."""
 
@@ -76,6 +90,7 @@ class Judge:
         self.transitions = {pair: math.log(n / total) for pair, n in pairs.items()}
 
     def features(self, text: str, start: int, end: int) -> list[float]:
+        """What the forest sees of a value. One of a single character has no transitions, which count as 0."""
         value = text[start:end]
         lower = value.lower()
         flow = [self.transitions.get(pair, self.unseen) for pair in zip(lower, lower[1:])]
@@ -84,7 +99,7 @@ class Judge:
         before, after = text[max(0, start - 40):start], text[end:end + 2]
         near = _BEFORE.search(before.lower())
         name = near[1] if near else ""
-        return [len(value), sum(flow) / len(flow), covered / len(value), entropy, sum(c.isdigit() for c in value) / len(value),
+        return [len(value), sum(flow) / max(1, len(flow)), covered / len(value), entropy, sum(c.isdigit() for c in value) / len(value),
                 float(before[-1:] in ("/", ".", "@", "\\") or after[:1] in ("/", "@") or after[:1] == "." and after[1:].isalnum()),
                 float(value.count("/")), float(before[-1:] in ("'", '"', "`")), float(before.rstrip(" '\"`")[-1:] in ("=", ":")),
                 float(name in CREDENTIAL_NAMES), float(name in REFERENCE_NAMES)]
@@ -100,13 +115,9 @@ class Judge:
 
     def candidates(self, text: str) -> list[dict]:
         """Spans to judge, in order. They overlap only where a quoted value of several words holds another one."""
-        spans, unquoted = [], False
+        spans = []
         for m in _NAMED.finditer(text):
             start, end = m.span(m.lastindex)
-            # In {auth:{token:x}} and "secret key = x", the last name is the one that counts.
-            if unquoted and spans and start < spans[-1][1]:
-                spans.pop()
-            unquoted = m.lastindex == 4
             if m.lastindex == 4:
                 end = start + len(text[start:end].rstrip(_CLOSING))
             if start < end:
@@ -171,7 +182,7 @@ def practice_findings(spark: SparkSession, count: int = PRACTICE_FINDINGS) -> Da
     password = ['password = "%s"', "password=%s", "passwd: %s", "secret = '%s'", "the password is %s"]
     word = F.element_at(F.array(*map(F.lit, ORDINARY_WORDS)),
                         (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(len(ORDINARY_WORDS))) + 1).cast("int"))
-    ordinary = ["the key %s", "a token %s", "the secret is %s", "password: %s", "the key, or auth %s"]
+    ordinary = ["the key %s", "a token %s", "the secret is %s", "password: %s", "the key, or auth %s", '{"key":%s,"name"', "token=%s"]
     made = ([(F.format_string(t, short), 1) for t in password] + [(F.format_string(t, word), 0) for t in ordinary]
             + [(F.format_string(t, value), 1) for t in secret] + [(F.format_string(t, value), 0) for t in harmless]
             + [(t, 0) for t in plain])
@@ -199,8 +210,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, keep: str =
     searched each. Columns other than text and ``keep`` are ignored.
     """
     ws = Workspace(docs.sparkSession, "secrets")
-    top = count_words(docs).orderBy(F.desc("texts"), "word").limit(DICTIONARY_WORDS).collect()
-    judge = Judge({r.word: r.texts for r in top})
+    judge = Judge(frequent_words(ws, docs))
     forest = learn(ws, judge, practice_findings(docs.sparkSession) if findings is None else findings)
     rows = ws.save(_described(docs, judge, keep)).withColumn("vector", array_to_vector("features"))
     return forest.transform(rows).select(keep, "start", "end", vector_to_array("probability")[1].alias("score")).where(
