@@ -368,3 +368,42 @@ def periodic_contacts(spark, base_dir):
 def new_peer_counts(spark, base_dir):
     from flowlens.operators.peers import new_peer_counts as op
     return op(flows_of(_tables(spark, base_dir)))
+
+
+def connection_records(spark, base_dir):
+    from flowlens.operators.connections import connection_records as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def incident_reach(spark, base_dir):
+    from flowlens.operators.reach import incident_reach as op
+    t = _tables(spark, base_dir)
+    return op(flows_of(t), t.labels)
+
+
+def subnet_billing_rates(spark, base_dir):
+    from flowlens.operators.billing import subnet_billing_rates as op
+    t = _tables(spark, base_dir)
+    return op(selected_files(t.listing), flows_of(t))
+
+
+def exfiltration_candidates(spark, base_dir):
+    from flowlens.operators.exfiltration import exfiltration_candidates as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def anonymised_flow_release(spark, base_dir, key: str | None = None):
+    """Without a key, pseudonyms are drawn from a new one that nobody learns."""
+    from secrets import token_hex
+
+    from flowlens.operators.anonymise import release_flows
+    return release_flows(flows_of(_tables(spark, base_dir)), key or token_hex(32))
+
+
+def flow_archive(spark, base_dir):
+    from flowlens.plans.jobs import archive_logs
+    from flowlens.session import run_folder
+    from flowlens.sinks.flow_archive import read_archive
+    out = run_folder(spark, "flow-archive")
+    archive_logs(_tables(spark, base_dir), f"{out}/archive", f"{out}/parsed")
+    return read_archive(spark, f"{out}/archive")

@@ -543,3 +543,48 @@ h AS (SELECT a.inner_ip, a.hour, count(*)::BIGINT AS peers, count_if(a.hour = f.
 SELECT inner_ip, hour, peers, new_peers, peers - new_peers AS returning_peers,
        (SELECT count(*) FROM f WHERE f.inner_ip = h.inner_ip AND f.first_hour <= h.hour)::BIGINT AS known_peers
 FROM h""")
+
+# Connections: flows in order of their start, a new connection after five idle minutes.
+CONNECTION_RECORDS_SQL = _q(r"""
+, e AS (SELECT *, row_number() OVER () AS i, (src_ip < dst_ip OR (src_ip = dst_ip AND src_port <= dst_port)) AS by_a FROM flows),
+s AS (SELECT protocol, CASE WHEN by_a THEN src_ip ELSE dst_ip END AS a_ip, CASE WHEN by_a THEN src_port ELSE dst_port END AS a_port,
+             CASE WHEN by_a THEN dst_ip ELSE src_ip END AS b_ip, CASE WHEN by_a THEN dst_port ELSE src_port END AS b_port,
+             by_a, i, start_ts, end_ts, packets, bytes FROM e),
+m AS (SELECT *, max(end_ts) OVER (PARTITION BY protocol, a_ip, a_port, b_ip, b_port ORDER BY start_ts, i
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM s),
+n AS (SELECT *, sum(CASE WHEN start_ts <= latest + INTERVAL 5 MINUTE THEN 0 ELSE 1 END) OVER (
+                PARTITION BY protocol, a_ip, a_port, b_ip, b_port ORDER BY start_ts, i ROWS UNBOUNDED PRECEDING) AS k FROM m)
+SELECT protocol, a_ip, a_port, b_ip, b_port, min(start_ts) AS started_at, max(end_ts) AS ended_at,
+       count_if(by_a)::BIGINT AS a_flows, coalesce(sum(packets) FILTER (by_a), 0)::BIGINT AS a_packets,
+       coalesce(sum(bytes) FILTER (by_a), 0)::BIGINT AS a_bytes, count_if(NOT by_a)::BIGINT AS b_flows,
+       coalesce(sum(packets) FILTER (NOT by_a), 0)::BIGINT AS b_packets, coalesce(sum(bytes) FILTER (NOT by_a), 0)::BIGINT AS b_bytes
+FROM n GROUP BY protocol, a_ip, a_port, b_ip, b_port, k""")
+
+# Billing rates, with the windows in which a subnet was silent written out.
+SUBNET_BILLING_RATES_SQL = _q(f"""
+, w AS (SELECT path, try_strptime(regexp_extract(path, '^nfcapd\\.(\\d{{12}})\\.([^.]+)(\\.txt)?$', 1), '%Y%m%d%H%M') AS ws FROM sel_files),
+f AS (SELECT ws, {MON_SRC} AS o, bytes, CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS ip
+      FROM flows JOIN w ON path = source_file WHERE ws IS NOT NULL AND ({MON_SRC}) <> ({MON_DST})),
+g AS (SELECT regexp_replace(ip, '\\.[^.]*$', '') AS subnet, ws, coalesce(sum(bytes) FILTER (o), 0) * 8 / 300.0 AS ob,
+             coalesce(sum(bytes) FILTER (NOT o), 0) * 8 / 300.0 AS ib FROM f GROUP BY ALL),
+a AS (SELECT s.subnet, x.ws, coalesce(ob, 0) AS ob, coalesce(ib, 0) AS ib
+      FROM (SELECT DISTINCT subnet FROM g) s CROSS JOIN (SELECT DISTINCT ws FROM w WHERE ws IS NOT NULL) x LEFT JOIN g USING (subnet, ws)),
+r AS (SELECT subnet, count(*) AS n, list_sort(list(ob)) AS os, list_sort(list(ib)) AS ins FROM a GROUP BY subnet)
+SELECT subnet, n::BIGINT AS windows, os[(95 * n + 99) // 100]::DOUBLE AS out_p95_bps, ins[(95 * n + 99) // 100]::DOUBLE AS in_p95_bps,
+       greatest(os[(95 * n + 99) // 100], ins[(95 * n + 99) // 100])::DOUBLE AS billed_bps FROM r""")
+
+# Data loss screening: each hour against all earlier ones of the same host.
+EXFILTRATION_CANDIDATES_SQL = _q(f"""
+, x AS (SELECT CASE WHEN {MON_SRC} THEN src_ip ELSE dst_ip END AS ip, CASE WHEN {MON_SRC} THEN dst_ip END AS sent_to,
+               date_trunc('hour', end_ts) AS hour, CASE WHEN {MON_SRC} THEN bytes ELSE 0 END AS o, CASE WHEN {MON_SRC} THEN 0 ELSE bytes END AS i
+        FROM flows WHERE ({MON_SRC}) <> ({MON_DST})),
+h AS (SELECT ip, hour, sum(o)::BIGINT AS out_bytes, sum(i)::BIGINT AS in_bytes, count(DISTINCT sent_to)::BIGINT AS peers FROM x GROUP BY ALL),
+p AS (SELECT *, (SELECT max(e.out_bytes) FROM h e WHERE e.ip = h.ip AND e.hour < h.hour) AS earlier_peak FROM h)
+SELECT ip, hour, out_bytes, in_bytes, earlier_peak, peers FROM p
+WHERE earlier_peak > 0 AND out_bytes > 10 * in_bytes AND out_bytes > 10 * earlier_peak""")
+
+# The archive after one run over all files.
+FLOW_ARCHIVE_SQL = _q("""
+SELECT end_ts::DATE AS flow_day, start_ts, duration_ms, protocol, src_ip, src_port, dst_ip, dst_port, packets, bytes, flows,
+       count(*)::BIGINT AS copies, count(DISTINCT source_file)::BIGINT AS files
+FROM flows GROUP BY ALL""")
