@@ -3,7 +3,8 @@
 Every document becomes a short vector of transformed text statistics. For each
 language and source, a minimum-covariance-determinant estimate describes the
 dense majority of its documents, and documents far from it by Mahalanobis
-distance are rejected. All of it is built-in column functions.
+distance are rejected. The fewer documents a source has, the more its estimate
+leans on that of its language. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ STEPS = 4
 #: Scale of a normal sample's covariance to that of its inner SUPPORT, and of its part within
 #: REWEIGHT_DISTANCE (the chi-square point of 97.5% for five statistics), which ends the fit.
 CORE_CONSISTENCY, REWEIGHT_DISTANCE, REWEIGHT_CONSISTENCY = 1.41, 12.83, 1.055
-#: Groups below this size take the estimate of their language, or of all documents.
-MIN_GROUP = 200
+#: Documents that a source needs to weigh as much as its language in its estimate, and a language as all languages.
+PRIOR = 200
 #: Squared distance beyond which a document is rejected. With five normal statistics, about one
 #: ordinary document in 10 million would lie there; text statistics have heavier tails.
 MAX_DISTANCE = 42.0
@@ -90,23 +91,13 @@ def _statistics(q: Column) -> list[Column]:
             F.sqrt(q["n_dup_lines"] / words), q["n_repeat_words"] / words]
 
 
-def _pools(measured: DataFrame) -> DataFrame:
-    """The pool whose estimate judges each (language, source).
-
-    That is the pair itself if it has MIN_GROUP documents. Smaller sources of a
-    language are pooled, and if even they are few, with those of other languages.
-    """
-    sizes = measured.groupBy(F.coalesce("lang", F.lit("")).alias("_lang"),
-                             F.coalesce("source", F.lit("")).alias("_source")).agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < MIN_GROUP).groupBy("_lang").agg(F.sum("n").alias("rest"))
-    return sizes.join(small, "_lang", "left").select("_lang", "_source", F.when(
-        F.col("n") >= MIN_GROUP, F.concat_ws("\n", F.lit("source"), "_lang", "_source")).when(
-        F.col("rest") >= MIN_GROUP, F.concat_ws("\n", F.lit("language"), "_lang")).otherwise("rest").alias("_pool"))
+def _source() -> list[Column]:
+    return [F.coalesce("lang", F.lit("")).alias("_lang"), F.coalesce("source", F.lit("")).alias("_source")]
 
 
-def _with_pool(measured: DataFrame, pools: DataFrame) -> DataFrame:
-    return (measured.withColumn("_lang", F.coalesce("lang", F.lit("")))
-            .withColumn("_source", F.coalesce("source", F.lit(""))).join(pools, ["_lang", "_source"], "left"))
+def _pool(*parts: str) -> Column:
+    """The name of the documents of a source, of a language or, without ``parts``, of all."""
+    return F.concat_ws("\n", F.lit(len(parts)), *parts)
 
 
 def _distance(values: list[Column]) -> Column:
@@ -129,7 +120,30 @@ def _inverse_factor(moments: DataFrame) -> DataFrame:
             above = reduce(lambda a, b: a - b, [F.col(f"l{i}{k}") * F.col(f"i{k}{j}") for k in range(j, i)],
                            F.lit(1.0 if i == j else 0.0))
             out = out.withColumn(f"i{i}{j}", above / F.col(f"l{i}{i}"))
-    return out.select("_pool", *[f"m{i}" for i in size], *[f"i{i}{j}" for i in size for j in range(i + 1)])
+    return out.drop(*[f"{kind}{i}{j}" for kind in "cl" for i in size for j in range(i + 1)])
+
+
+def _blended(own: DataFrame, wider: DataFrame, on: str) -> DataFrame:
+    """``own`` estimates (with their number of documents, n) mixed with those of the wider pool that ``on`` names.
+
+    The mixture is that of PRIOR documents of the wider pool with the n own ones,
+    so no verdict hinges on the size of a source.
+    """
+    size = range(len(NAMES))
+    n = F.coalesce("own.n", F.lit(0))
+    share = n / (n + PRIOR)
+
+    def mixed(name: str) -> Column:
+        return F.coalesce(share * F.col(f"own.{name}") + (1 - share) * F.col(f"wider.{name}"), f"wider.{name}", f"own.{name}")
+
+    def apart(i: int) -> Column:
+        return F.coalesce(F.col(f"own.m{i}") - F.col(f"wider.m{i}"), F.lit(0.0))
+
+    joined = own.alias("own").join(wider.alias("wider"), F.col(f"own.{on}") == F.col("wider._pool"), "left")
+    kept = [F.col(f"own.{c}") for c in own.columns if c[0] == "_"]
+    return joined.select(*kept, *[mixed(f"m{i}").alias(f"m{i}") for i in size],
+                         *[(mixed(f"c{i}{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c{i}{j}")
+                           for i in size for j in range(i + 1)])
 
 
 def _moments(rows: DataFrame, consistency: float) -> DataFrame:
@@ -140,14 +154,19 @@ def _moments(rows: DataFrame, consistency: float) -> DataFrame:
         for j in range(i + 1):
             value = consistency * F.covar_pop(f"x{i}", f"x{j}")
             covariances.append((value + floors[i] ** 2 if i == j else value).alias(f"c{i}{j}"))
-    return rows.groupBy("_pool").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(NAMES))], *covariances)
+    return rows.groupBy("_pool").agg(F.count("*").alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(NAMES))],
+                                     *covariances)
+
 
+def fit(ws: Workspace, measured: DataFrame) -> DataFrame:
+    """The robust centre and scatter of each source (_lang, _source) of ``measured`` (lang, source, quality).
 
-def fit(ws: Workspace, measured: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pools of ``measured`` (lang, source, quality), and each pool's robust centre and scatter."""
-    pools = ws.save(_pools(measured))
+    Only documents within the fixed limits count. Each is part of three pools: its source, its language and all.
+    """
     values = [value.alias(f"x{i}") for i, value in enumerate(_statistics(F.col("quality")))]
-    rows = ws.save(_with_pool(measured, pools).where(~_failed(F.col("quality"))).select("_pool", *values))
+    sources = measured.select(*_source(), "quality")
+    pools = F.explode(F.array(_pool("_lang", "_source"), _pool("_lang"), _pool())).alias("_pool")
+    rows = ws.save(sources.where(~_failed(F.col("quality"))).select(pools, *values))
     size = range(len(NAMES))
     floors = list(STATISTICS.values())
     # Start at the medians, with independent spreads from the median deviation.
@@ -165,15 +184,19 @@ def fit(ws: Workspace, measured: DataFrame) -> tuple[DataFrame, DataFrame]:
         model = ws.save(_inverse_factor(_moments(near.join(edge, "_pool").where("d <= edge"), CORE_CONSISTENCY)))
     near = rows.join(model, "_pool").select("_pool", *[f"x{i}" for i in size],
                                             _distance([F.col(f"x{i}") for i in size]).alias("d"))
-    return pools, ws.save(_inverse_factor(_moments(near.where(F.col("d") <= REWEIGHT_DISTANCE), REWEIGHT_CONSISTENCY)))
+    found = ws.save(_moments(near.where(F.col("d") <= REWEIGHT_DISTANCE), REWEIGHT_CONSISTENCY))
+    names = sources.select("_lang", "_source").distinct()
+    languages = names.select(_pool("_lang").alias("_pool"), _pool().alias("_wider")).distinct().join(found, "_pool", "left")
+    own = names.select("*", _pool("_lang", "_source").alias("_pool"), _pool("_lang").alias("_wider")).join(found, "_pool", "left")
+    return ws.save(_inverse_factor(_blended(own, _blended(languages, found, "_wider"), "_wider")).drop("_pool", "_wider"))
 
 
-def judge(measured: DataFrame, pools: DataFrame, model: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, model: DataFrame) -> DataFrame:
     """Add distance, base_failed and kept to the struct ``quality`` of each row."""
     columns = [c for c in measured.columns if c != "quality"]
     q = F.col("quality")
     far = F.coalesce(_distance(_statistics(q)), F.lit(0.0))
-    return _with_pool(measured, pools).join(model, "_pool", "left").select(*columns, q.withField(
+    return measured.select("*", *_source()).join(model, ["_lang", "_source"], "left").select(*columns, q.withField(
         "distance", far).withField("base_failed", _failed(q)).withField(
         "kept", ~_failed(q) & (far <= MAX_DISTANCE)).alias("quality"))
 
@@ -188,7 +211,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """
     ws = Workspace(docs.sparkSession, "quality")
     measured = ws.save(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"))
-    judged = judge(measured, *fit(ws, measured))
+    judged = judge(measured, fit(ws, measured))
     return judged.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")])
 
@@ -198,5 +221,5 @@ def good_documents(docs: DataFrame) -> DataFrame:
     ws = Workspace(docs.sparkSession, "quality")
     own = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
     measured = ws.save(measure(docs.select(*own, "text", "lang", "source")).drop("text"))
-    kept = judge(measured, *fit(ws, measured.select("lang", "source", "quality"))).where("quality.kept")
+    kept = judge(measured, fit(ws, measured.select("lang", "source", "quality"))).where("quality.kept")
     return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -84,6 +84,23 @@ def test_quality_counts_and_outliers(spark, odd):
     assert good.columns == docs.columns and good.count() == 300
 
 
+def test_no_source_size_flips_many_verdicts(spark):
+    rng = random.Random(12)
+
+    def writing(short):
+        return " ".join("w" * rng.randrange(1, 5 if short else 12) for _ in range(rng.randrange(60, 400)))
+
+    usual, other = [writing(False) for _ in range(600)], [writing(True) + " # # #" for _ in range(260)]
+    kept = {}
+    for n in (1, 12, 30, 190, 199, 200, 201, 260):
+        rows = [(i, t, "en", "usual") for i, t in enumerate(usual)] + [(1000 + i, t, "en", "other") for i, t in enumerate(other[:n])]
+        # Texts that fail the fixed limits don't count towards the source's size.
+        rows += [(5000 + i, "too short", "en", "other") for i in range(300)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        kept[n] = quality.quality_report(docs).where("kept and doc_id between 1000 and 1011").count() / min(n, 12)
+    assert len(set(kept.values())) == 1, kept
+
+
 def test_orthonormal_columns_keep_their_span():
     rng = np.random.default_rng(1)
     columns = (rng.standard_normal((3000, 8)) * 10.0 ** -np.arange(8) @ rng.standard_normal((8, 8))).astype(np.float32)
