@@ -223,6 +223,7 @@ class TokenFiles:
     folder: str
     #: A row for each shard: shard, documents, n_ids, and start, the number of ids in the shards before it.
     shards: DataFrame
+    shard_count: int
     parts: int
     #: Bytes of one id in the files.
     width: int
@@ -267,7 +268,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     keyed = documents.select("shard", "record", "copies", *_hashes(F.col("doc_id")))
     ws.save(keyed.withColumn("part", F.pmod("h1", F.lit(parts))).groupBy("part").applyInArrow(
         _index_writer(folder), "part long, documents long"))
-    return TokenFiles(folder, sizes, parts, width)
+    return TokenFiles(folder, sizes, shards, parts, width)
 
 
 def _finder(files_folder: str):
@@ -326,5 +327,6 @@ def read_token_files(files: TokenFiles, keys: DataFrame) -> DataFrame:
     found = asked.repartition("part").sortWithinPartitions("part").mapInArrow(
         _finder(files.folder), f"doc_id {kind}, shard long, record long, copies long")
     placed = found.join(files.shards.select("shard", "start"), "shard")
-    return placed.repartition("shard").sortWithinPartitions("shard", "record").mapInArrow(
+    # One task for each shard, however short the rows that ask for it are.
+    return placed.repartitionById(files.shard_count, F.col("shard").cast("int")).sortWithinPartitions("shard", "record").mapInArrow(
         _reader(files.folder, files.width), f"doc_id {kind}, start long, ids binary")
