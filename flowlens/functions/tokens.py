@@ -82,9 +82,11 @@ def quantity_of(tok: Column, units: dict[str, int]) -> Column:
     number = F.when(has_unit, F.substring(tok, 1, F.length(tok) - 1)).otherwise(tok)
     shape_ok = F.when(has_unit, number.rlike(r"^\d+(\.\d+)?\z")).otherwise(number.rlike(r"^\d+\z"))
     plain = number.try_cast("bigint")
-    # These precisions keep all 12 decimals of the product, so it is truncated but never rounded.
-    exact = F.regexp_replace(number, r"(\.\d{12})\d+", "$1").try_cast("decimal(29,12)")
-    scaled = F.floor(F.try_multiply(exact, factor.cast("decimal(8,0)"))).try_cast("bigint")
+    # A unit is a power of two, at most 2^20, so decimals after the 20th never lift the product to the next whole number.
+    digits = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise("0")
+    fraction = F.concat(F.lit("0."), F.substring(digits, 1, 20)).try_cast("decimal(20,20)")
+    whole = F.try_multiply(F.substring_index(number, ".", 1).try_cast("bigint"), factor)
+    scaled = F.try_add(whole, F.floor(fraction * factor.cast("decimal(8,0)")).cast("bigint"))
     return F.when(shape_ok, F.when(has_unit, scaled).otherwise(plain))
 
 

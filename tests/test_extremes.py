@@ -46,3 +46,19 @@ def test_quantities_are_truncated_and_whole(spark, text, size):
 def test_logs_are_parsed_once(spark, sf_dir, name):
     plan = getattr(q, name)(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_remove(split(value") <= 1
+
+
+def test_scaled_numbers_are_exact_at_any_number_of_decimals(spark):
+    from decimal import Decimal, localcontext
+
+    from flowlens.config import UNIT_FACTORS
+    from flowlens.functions.tokens import quantity_of
+
+    values = ["0.0000009536744", "0.00000095367431640625", "0.00000095367431640624999", "0.9999999999999999999999999", "1.5", "3", "7.0",
+              "8796093022207.99999904632568359375", "8796093022208", "99999999999999999999", "0." + "0" * 40 + "1"]
+    rows = spark.createDataFrame([(v + u,) for v in values for u in "MG"], "text string")
+    with localcontext() as exact:
+        exact.prec = 99
+        for r in rows.select("text", quantity_of(rows.text, UNIT_FACTORS).alias("n")).collect():
+            product = int(Decimal(r.text[:-1]) * UNIT_FACTORS[r.text[-1]])
+            assert r.n == (product if product < 2**63 else None), r.text
