@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.text import ASCII_SPACE
 from flowlens.llm.workspace import Workspace
+from flowlens.plans.joins import checked_broadcast
 
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -162,6 +163,7 @@ def fit(ws: Workspace, measured: DataFrame) -> DataFrame:
     """The robust centre and scatter of each source (_lang, _source) of ``measured`` (lang, source, quality).
 
     Only documents within the fixed limits count. Each is part of three pools: its source, its language and all.
+    Estimates go to the documents, so that even the pool of all is summed up where its documents are.
     """
     values = [value.alias(f"x{i}") for i, value in enumerate(_statistics(F.col("quality")))]
     sources = measured.select(*_source(), "quality")
@@ -171,18 +173,18 @@ def fit(ws: Workspace, measured: DataFrame) -> DataFrame:
     floors = list(STATISTICS.values())
     # Start at the medians, with independent spreads from the median deviation.
     centre = ws.save(rows.groupBy("_pool").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in size]))
-    spread = rows.join(centre, "_pool").groupBy("_pool").agg(
+    spread = rows.join(checked_broadcast(centre), "_pool").groupBy("_pool").agg(
         *[F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5).alias(f"s{i}") for i in size])
     model = ws.save(centre.join(spread, "_pool").select(
         "_pool", *[f"m{i}" for i in size],
         *[(1 / F.greatest(1.4826 * F.col(f"s{i}"), F.lit(floors[i])) if i == j else F.lit(0.0)).alias(f"i{i}{j}")
           for i in size for j in range(i + 1)]))
     for _ in range(STEPS):
-        near = rows.join(model, "_pool").select("_pool", *[f"x{i}" for i in size],
+        near = rows.join(checked_broadcast(model), "_pool").select("_pool", *[f"x{i}" for i in size],
                                                 _distance([F.col(f"x{i}") for i in size]).alias("d"))
         edge = ws.save(near.groupBy("_pool").agg(F.percentile_approx("d", SUPPORT).alias("edge")))
-        model = ws.save(_inverse_factor(_moments(near.join(edge, "_pool").where("d <= edge"), CORE_CONSISTENCY)))
-    near = rows.join(model, "_pool").select("_pool", *[f"x{i}" for i in size],
+        model = ws.save(_inverse_factor(_moments(near.join(checked_broadcast(edge), "_pool").where("d <= edge"), CORE_CONSISTENCY)))
+    near = rows.join(checked_broadcast(model), "_pool").select("_pool", *[f"x{i}" for i in size],
                                             _distance([F.col(f"x{i}") for i in size]).alias("d"))
     found = ws.save(_moments(near.where(F.col("d") <= REWEIGHT_DISTANCE), REWEIGHT_CONSISTENCY))
     names = sources.select("_lang", "_source").distinct()
@@ -196,7 +198,8 @@ def judge(measured: DataFrame, model: DataFrame) -> DataFrame:
     columns = [c for c in measured.columns if c != "quality"]
     q = F.col("quality")
     far = F.coalesce(_distance(_statistics(q)), F.lit(0.0))
-    return measured.select("*", *_source()).join(model, ["_lang", "_source"], "left").select(*columns, q.withField(
+    return measured.select("*", *_source()).join(
+        checked_broadcast(model), ["_lang", "_source"], "left").select(*columns, q.withField(
         "distance", far).withField("base_failed", _failed(q)).withField(
         "kept", ~_failed(q) & (far <= MAX_DISTANCE)).alias("quality"))
 
