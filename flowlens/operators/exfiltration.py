@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULTS, FlowDefaults
@@ -28,7 +28,10 @@ def exfiltration_candidates(flows: DataFrame, factor: int = 10, cfg: FlowDefault
     hours = pairs.groupBy("ip", "hour").agg(F.sum("out_bytes").alias("out_bytes"), F.sum("in_bytes").alias("in_bytes"),
                                             F.count_if("sent").alias("peers"))
     before = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    much = F.col("out_bytes") / factor
+
+    def exceeds(other: str) -> Column:
+        return F.col("out_bytes").cast("decimal(20,0)") > F.col(other).cast("decimal(20,0)") * factor
+
     return (hours.withColumn("earlier_peak", F.max("out_bytes").over(before))
-            .where((F.col("earlier_peak") > 0) & (much > F.col("in_bytes")) & (much > F.col("earlier_peak")))
+            .where((F.col("earlier_peak") > 0) & exceeds("in_bytes") & exceeds("earlier_peak"))
             .select("ip", "hour", "out_bytes", "in_bytes", "earlier_peak", "peers"))
