@@ -407,3 +407,25 @@ def flow_archive(spark, base_dir):
     out = run_folder(spark, "flow-archive")
     archive_logs(_tables(spark, base_dir), f"{out}/archive", f"{out}/parsed")
     return read_archive(spark, f"{out}/archive")
+
+
+def open_flow_peaks(spark, base_dir):
+    from flowlens.operators.concurrency import open_flow_peaks as op
+    return op(flows_of(_tables(spark, base_dir)))
+
+
+def flow_sample_archive(spark, base_dir, seed: str = "flowlens"):
+    from flowlens.operators.sample import flow_sample
+    return flow_sample(flows_of(_tables(spark, base_dir)), seed)
+
+
+def incident_evidence(spark, base_dir):
+    from flowlens.operators.evidence import incident_cases
+    from flowlens.operators.evidence import incident_evidence as op
+    from flowlens.session import run_folder
+    from flowlens.sinks.evidence_folders import read_evidence, write_evidence
+    t = _tables(spark, base_dir)
+    cases = incident_cases(t.labels).checkpoint()
+    out = run_folder(spark, "evidence")
+    write_evidence(op(flows_of(t), cases), cases, out)
+    return read_evidence(spark, out)

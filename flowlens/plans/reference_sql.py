@@ -588,3 +588,25 @@ FLOW_ARCHIVE_SQL = _q("""
 SELECT end_ts::DATE AS flow_day, start_ts, duration_ms, protocol, src_ip, src_port, dst_ip, dst_port, packets, bytes, flows,
        count(*)::BIGINT AS copies, count(DISTINCT source_file)::BIGINT AS files
 FROM flows GROUP BY ALL""")
+
+# Open flows: one running count over all starts and ends, and over the first instant of each hour.
+OPEN_FLOW_PEAKS_SQL = _q("""
+, r AS (SELECT DISTINCT start_ts, duration_ms, protocol, src_ip, src_port, dst_ip, dst_port, packets, bytes, flows, end_ts FROM flows),
+h AS (SELECT date_trunc('hour', start_ts) AS hour, count(*)::BIGINT AS started FROM r GROUP BY 1),
+i AS (SELECT hour AS x FROM h UNION SELECT start_ts FROM r),
+e AS (SELECT start_ts AS t, 0 AS o, 1 AS d FROM r UNION ALL SELECT end_ts, 2, -1 FROM r UNION ALL SELECT x, 1, 0 FROM i),
+c AS (SELECT t, o, sum(d) OVER (ORDER BY t, o RANGE UNBOUNDED PRECEDING) AS n FROM e),
+p AS (SELECT date_trunc('hour', t) AS hour, t, n FROM c WHERE o = 1)
+SELECT hour, any_value(started) AS started, max(n)::BIGINT AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_at
+FROM p JOIN h USING (hour) GROUP BY hour""")
+
+# Evidence: a case opens with a label that no earlier-starting one of its address reaches.
+INCIDENT_EVIDENCE_SQL = _q(r"""
+, l AS (SELECT DISTINCT regexp_replace(ip, '^\s+|\s+$', '', 'g') AS ip, starts_at, coalesce(ends_at, TIMESTAMP '9999-12-31') AS ends_at
+        FROM host_labels WHERE ends_at IS NULL OR ends_at >= starts_at),
+o AS (SELECT DISTINCT ip, starts_at AS opened_at FROM l
+      WHERE NOT EXISTS (FROM l m WHERE m.ip = l.ip AND m.starts_at < l.starts_at AND m.ends_at >= l.starts_at)),
+c AS (SELECT o.ip, opened_at, max(l.ends_at) AS closed_at FROM o JOIN l ON l.ip = o.ip AND l.starts_at >= opened_at
+        AND NOT EXISTS (FROM o p WHERE p.ip = o.ip AND p.opened_at > o.opened_at AND p.opened_at <= l.starts_at) GROUP BY ALL)
+SELECT ip, opened_at, nullif(closed_at, TIMESTAMP '9999-12-31') AS closed_at, source_file, value AS line
+FROM c JOIN flows ON (ip = src_ip OR ip = dst_ip) AND end_ts >= opened_at AND start_ts <= closed_at""")
