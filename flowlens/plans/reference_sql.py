@@ -610,3 +610,12 @@ c AS (SELECT o.ip, opened_at, max(l.ends_at) AS closed_at FROM o JOIN l ON l.ip
         AND NOT EXISTS (FROM o p WHERE p.ip = o.ip AND p.opened_at > o.opened_at AND p.opened_at <= l.starts_at) GROUP BY ALL)
 SELECT ip, opened_at, nullif(closed_at, TIMESTAMP '9999-12-31') AS closed_at, source_file, value AS line
 FROM c JOIN flows ON (ip = src_ip OR ip = dst_ip) AND end_ts >= opened_at AND start_ts <= closed_at""")
+
+# Watchlist: the first file that shows two hosts in contact, and the earliest contact in it.
+WATCHLIST_ALERTS_SQL = _q(f"""
+, c AS (SELECT source_file, src_ip AS ip, dst_ip AS target, end_ts FROM flows WHERE {MON_DST}
+        UNION ALL SELECT source_file, dst_ip, src_ip, end_ts FROM flows WHERE {MON_SRC}),
+m AS (SELECT c.*, modified_at FROM c JOIN log_listing ON path = source_file WHERE ip <> target AND EXISTS (
+        FROM host_labels l WHERE trim(l.ip) = c.ip AND end_ts >= starts_at AND end_ts <= coalesce(ends_at, end_ts)))
+SELECT ip, target, arg_min(source_file, (modified_at, source_file, end_ts)) AS source_file,
+       arg_min(end_ts, (modified_at, source_file, end_ts)) AS contact_at FROM m GROUP BY 1, 2""")
