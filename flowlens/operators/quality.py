@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.config import DEFAULTS, FlowDefaults
 from flowlens.operators.enrich import with_end_minute
 from flowlens.operators.parse import rejected_lines, valid_flows
+from flowlens.plans.joins import checked_broadcast
 
 STAMP_PATTERN = r"^nfcapd\.(\d{12})(?!\d)"
 
@@ -66,26 +67,18 @@ def ingest_quality_report(files: DataFrame, lines: DataFrame, parsed: DataFrame,
 def duplicate_input_files(lines: DataFrame) -> DataFrame:
     """Pairs of files whose lines form the same multiset.
 
-    Files are first bucketed by an order-free fingerprint (line count and
-    two independent 64-bit hash sums); only files sharing a fingerprint are
-    compared, and the comparison itself is exact: equal per-value counts
-    over every distinct line.
+    Each file is first summed up where it is read, as a line count and two sums of
+    64-bit hashes. Only the text of files that agree in these is shuffled, to
+    compare them line by line, so the result is exact.
     """
-    h1 = F.xxhash64("value").cast("decimal(38,0)")
-    h2 = F.hash("value").cast("decimal(38,0)")
-    prints = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"),
-        F.count_distinct("value").alias("distinct_values"))
-    a, b = prints.alias("a"), prints.alias("b")
-    candidates = (a.join(b, ["lines", "h1", "h2", "distinct_values"])
-                  .where(F.col("a.source_file") < F.col("b.source_file"))
-                  .select(F.col("a.source_file").alias("file_a"), F.col("b.source_file").alias("file_b"),
-                          "lines", "distinct_values"))
-    counts = lines.groupBy("source_file", "value").agg(F.count(F.lit(1)).alias("c"))
-    ca = counts.select(F.col("source_file").alias("file_a"), "value", "c")
-    cb = counts.select(F.col("source_file").alias("file_b"), "value", "c")
-    matched = (candidates.select("file_a", "file_b").join(ca, "file_a").join(cb, ["file_b", "value", "c"])
-               .groupBy("file_a", "file_b").agg(F.count(F.lit(1)).alias("matched")))
-    return (candidates.join(matched, ["file_a", "file_b"])
-            .where(F.col("matched") == F.col("distinct_values"))
-            .select("file_a", "file_b", "lines"))
+    sums = [F.sum(F.xxhash64(F.lit(n), "value").cast("decimal(38,0)")).alias(f"sum{n}") for n in range(2)]
+    prints = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), *sums).checkpoint()
+    a, b = (prints.withColumnRenamed("source_file", name) for name in ("file_a", "file_b"))
+    candidates = a.join(b, ["lines", "sum0", "sum1"]).where("file_a < file_b").select("file_a", "file_b", "lines").checkpoint()
+    names = candidates.select(F.explode(F.array("file_a", "file_b")).alias("source_file")).distinct()
+    counts = (lines.join(checked_broadcast(names), "source_file", "left_semi")
+              .groupBy("source_file", "value").agg(F.count(F.lit(1)).alias("c")))
+    ca, cb = (counts.withColumnRenamed("source_file", name) for name in ("file_a", "file_b"))
+    matched = (checked_broadcast(candidates).join(ca, "file_a").join(cb, ["file_b", "value", "c"])
+               .groupBy("file_a", "file_b", "lines").agg(F.sum("c").alias("matched")))
+    return matched.where("matched = lines").select("file_a", "file_b", "lines")
