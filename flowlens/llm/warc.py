@@ -16,6 +16,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from hashlib import sha1
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
@@ -28,8 +30,6 @@ from flowlens.llm.workspace import Workspace
 REVISIT_BYTES = 1000
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 16 << 20
-#: Cells into which the range of ids is divided to find the shards' bounds.
-RANGE_CELLS = 4096
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
@@ -107,17 +107,29 @@ def _writer(folder: str, file_bytes: int):
     return run
 
 
-def _bounds(ws: Workspace, sizes: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int]:
-    """Shard of each cell of the id range, with the first id and the cells' width."""
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // RANGE_CELLS))
-    cells = sizes.groupBy(_cell(low, width).alias("cell")).agg(F.sum("bytes").alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1))
-    return ws.save(cells.select("cell", F.floor(F.coalesce(before, F.lit(0)) / shard_bytes).cast("int").alias("shard"))), low, width
+def _first_ids(ws: Workspace, sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The smallest page id of each shard: one number for every ``shard_bytes`` of payloads.
+
+    Ids are ranged over tasks by how many there are, and bytes are counted on from one
+    range to the next, so neither gaps between ids nor the ranges' bounds matter.
+    """
+    ids = sizes.where("page_id is not null").groupBy("page_id").agg(F.sum("bytes").alias("bytes"))
+    ranged = ws.save(ids.repartitionByRange("page_id").withColumn("range", F.spark_partition_id()))
+    earlier = F.coalesce(F.sum("bytes").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranged.groupBy("range").agg(F.sum("bytes").alias("bytes")).select("range", earlier.alias("earlier"))
+    inside = F.coalesce(F.sum("bytes").over(
+        Window.partitionBy("range").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ranged.withColumn("inside", inside).join(ranges, "range")
+    firsts = placed.groupBy(F.floor((F.col("earlier") + F.col("inside")) / shard_bytes)).agg(F.min("page_id").alias("first"))
+    return np.sort(np.array([r[0] for r in firsts.select("first").collect()] or [0], np.int64))
 
 
-def _cell(low: int, width: int):
-    return F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(-1)).cast("long")
+def _shard(firsts: np.ndarray):
+    """The shard of a page; pages without an id go to the first."""
+    @F.pandas_udf("int")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(firsts, ids.to_numpy(), side="right") - 1)
+    return place(F.coalesce("page_id", F.lit(int(firsts[0]))))
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -137,11 +149,9 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     kept = ws.save(long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
     revisits = long.join(kept, "digest").where("page_id < refers_to").select(
         "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("html"), "digest", "refers_to").distinct()
-    cells, low, width = _bounds(ws, sizes, shard_bytes)
-    shards = (cells.agg(F.max("shard")).first()[0] or 0) + 1
+    firsts = _first_ids(ws, sizes, shard_bytes)
     every = rows.select("*", F.lit(None).cast("binary").alias("digest"), F.lit(None).cast("long").alias("refers_to")).union(revisits)
-    dealt = every.withColumn("cell", _cell(low, width)).join(F.broadcast(cells), "cell").drop("cell")
-    ordered = dealt.repartition(shards, "shard").sortWithinPartitions(
+    ordered = every.withColumn("shard", _shard(firsts)).repartitionById(len(firsts), "shard").sortWithinPartitions(
         "shard", "page_id", F.col("refers_to").isNull(), "url", "html")
     return ws.save(ordered.mapInArrow(_writer(folder, file_bytes), "file string, records long, bytes long"))
 
