@@ -3,9 +3,13 @@
 Large-star / small-star iterations (Kiveris et al., "Connected Components
 in MapReduce and Beyond", SoCC 2014): each round is a grouped minimum and
 a join over the edge list, and the number of rounds grows with log^2 of
-the vertex count rather than with the graph's diameter. Every round's edge
+the vertex count rather than with the graph's diameter. Every step's edge
 list is checkpointed to the session's checkpoint folder, which cuts the
-lineage and lets a lost executor be recovered from the last round.
+lineage and lets a lost executor be recovered from the last step.
+
+A hub's edges would all meet in one task. So the minima are written to a
+table first: Spark then shuffles both sides of the join anew, and can split
+a hub's share of the edges over several tasks.
 """
 
 from __future__ import annotations
@@ -13,21 +17,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.session import run_folder
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def _sym(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     s = _sym(edges)
-    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = _written(s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), path)
     out = s.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
     s = _sym(edges).where(F.col("v") < F.col("u"))
-    m = s.groupBy("u").agg(F.min("v").alias("m"))
+    m = _written(s.groupBy("u").agg(F.min("v").alias("m")), path)
     linked = s.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
     out = linked.unionByName(own)
@@ -47,8 +58,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     round of the edges that changed.
     """
     cur = _canonical(edges.where(F.col("u") != F.col("v"))).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(cur))).checkpoint()
+    folder = run_folder(edges.sparkSession, "components")
+    for step in range(max_rounds):
+        larger = _large_star(cur, f"{folder}/large{step}").checkpoint()
+        nxt = _canonical(_small_star(larger, f"{folder}/small{step}")).checkpoint()
         changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
         cur = nxt
         if changed == 0:
