@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from flowlens.streaming.incremental import read_profile, read_stream_audit, run_incremental_profile
+from flowlens.streaming.incremental import read_profile, read_stream_audit, reject_totals, run_incremental_profile, run_reject_monitor
 
 
 def line(at, size, host="202.113.1.1"):
@@ -49,3 +49,9 @@ def test_waiting_files_are_profiled_in_one_batch(spark, base):
     rows = {r.source_file: r.result_rows for r in read_stream_audit(spark, f"{base}/out").collect()}
     assert rows == {"nfcapd.a": 0, "nfcapd.b": 4, "nfcapd.c": 4, "nfcapd.d": 2, "nfcapd.e": 4, "nfcapd.f": 2}
     assert read_profile(spark, f"{base}/out").count() == 16
+
+
+def test_rejects_of_waiting_files_are_counted_in_one_batch(spark, base):
+    in_two_runs(base, lambda *paths: run_reject_monitor(spark, *paths))
+    assert batches(base) == 2
+    assert [tuple(r) for r in reject_totals(spark, f"{base}/out").collect()] == [("token_count", 1, 1)]
