@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from flowlens.streaming.incremental import read_profile, read_stream_audit, reject_totals, run_incremental_profile, run_reject_monitor
+from flowlens.streaming.watchlist import read_alerts, run_watchlist
 
 
 def line(at, size, host="202.113.1.1"):
@@ -55,3 +56,11 @@ def test_rejects_of_waiting_files_are_counted_in_one_batch(spark, base):
     in_two_runs(base, lambda *paths: run_reject_monitor(spark, *paths))
     assert batches(base) == 2
     assert [tuple(r) for r in reject_totals(spark, f"{base}/out").collect()] == [("token_count", 1, 1)]
+
+
+def test_alerts_of_waiting_files_name_the_first_one(spark, base):
+    labels = spark.sql("select '10.0.0.1' as ip, timestamp '2014-06-06 12:00:15' as starts_at, cast(null as timestamp) as ends_at")
+    in_two_runs(base, lambda logs, *paths: run_watchlist(spark, logs, labels, *paths))
+    assert batches(base) == 2
+    got = {(r.target, r.source_file, r.contact_at.strftime("%H:%M")) for r in read_alerts(spark, f"{base}/out").collect()}
+    assert got == {("202.113.1.1", "nfcapd.c", "12:01"), ("59.67.0.1", "nfcapd.e", "12:40")}
