@@ -7,6 +7,7 @@ import pytest
 
 from flowlens.streaming.incremental import read_profile, read_stream_audit, reject_totals, run_incremental_profile, run_reject_monitor
 from flowlens.streaming.watchlist import read_alerts, run_watchlist
+from flowlens.streaming.watermark import run_watermarked_profile, watermarked_result
 
 
 def line(at, size, host="202.113.1.1"):
@@ -64,3 +65,13 @@ def test_alerts_of_waiting_files_name_the_first_one(spark, base):
     assert batches(base) == 2
     got = {(r.target, r.source_file, r.contact_at.strftime("%H:%M")) for r in read_alerts(spark, f"{base}/out").collect()}
     assert got == {("202.113.1.1", "nfcapd.c", "12:01"), ("59.67.0.1", "nfcapd.e", "12:40")}
+
+
+def test_the_watermark_moves_on_file_by_file_within_a_batch(spark):
+    for files_per_batch, expected in ((1, 6), (2, 3), (1000, 2)):
+        base = tempfile.mkdtemp(prefix="streams-")
+        in_two_runs(base, lambda *paths: run_watermarked_profile(spark, *paths, max_files_per_trigger=files_per_batch))
+        assert batches(base) == expected
+        got = {(r.end_minute.strftime("%H:%M"), r.fwd_flows, r.fwd_bytes)
+               for r in watermarked_result(spark, f"{base}/out").where("ip like '202%'").collect()}
+        assert got == {("12:00", 1, 1), ("12:01", 1, 4), ("12:15", 1, 16), ("12:20", 2, 66)}
