@@ -5,9 +5,11 @@ import tempfile
 
 from flowlens.operators.parse import monitored_lines, parse_flow_lines, valid_flows
 from flowlens.operators.profile import host_minute_profile
+from flowlens.session import SCAN_BYTES
 from flowlens.sinks.zone_files import zone_lines
 from flowlens.sources.ledger import committed_names
 from flowlens.sources.logdir import list_log_dir, scan_log_dir
+from flowlens.sources.tables import load_tables
 from tests import fixtures as fx
 
 
@@ -49,3 +51,16 @@ def test_ledger_reading_rules(spark):
     ledger = spark.createDataFrame(list(enumerate(values, 1)), "entry_no bigint, value string")
     got = {r.name: (r.first_entry, r.entries) for r in committed_names(ledger).collect()}
     assert got == {"nfcapd.a": (1, 2), "nfcapd.cut": (5, 1), "NFCAPD.A": (6, 1)}
+
+
+def test_tasks_read_small_parts_of_the_tables(spark, sf_dir):
+    name = "spark.sql.files.maxPartitionBytes"
+    spark.conf.unset(name)
+    try:
+        load_tables(spark, sf_dir)
+        assert spark.conf.get(name) == SCAN_BYTES
+        spark.conf.set(name, "1m")
+        load_tables(spark, sf_dir)
+        assert spark.conf.get(name) == "1m"
+    finally:
+        spark.conf.unset(name)
