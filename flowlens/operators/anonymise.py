@@ -8,8 +8,11 @@ halves of a number; its round tables are the digits of a keyed digest.
 
 from __future__ import annotations
 
-from hashlib import sha256
+from collections.abc import Callable
+from functools import lru_cache
+from hashlib import sha256, sha512
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +24,30 @@ _NUMBER = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 PLAIN_ADDRESS = rf"^{_NUMBER}(\.{_NUMBER}){{3}}\z"
 
 
-def pseudonym(address: Column, key: str) -> Column:
-    """The pseudonym of a four-number address under a secret key."""
-    secret = sha256(key.encode()).hexdigest()
-    numbers = F.split(address, r"\.")
-    # Each number comes with 16 digits for each round, drawn from the key and the numbers before it.
-    drawn = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda n: F.struct(
-        F.element_at(numbers, n).cast("int").alias("number"),
-        F.sha2(F.concat_ws(".", F.lit(secret), F.slice(numbers, F.lit(1), n - 1)), 512).alias("digits")))
+@lru_cache(maxsize=1 << 16)
+def pseudonym(address: str, secret: str) -> str:
+    """The pseudonym of a four-number address under the digest of a secret key."""
+    numbers, out = address.split("."), []
+    for n, number in enumerate(numbers):
+        # 16 digits for each round, drawn from the key and the numbers before this one.
+        digits = sha512(".".join([secret, *numbers[:n]]).encode()).hexdigest()
+        state = int(number)
+        for k in range(ROUNDS):
+            left, right = state >> 4, state & 15
+            state = right << 4 | left ^ int(digits[16 * k + right], 16)
+        out.append(str(state))
+    return ".".join(out)
+
 
-    def permute(part: Column) -> Column:
-        def one_round(state: Column, k: Column) -> Column:
-            left, right = F.shiftright(state, 4), state.bitwiseAND(F.lit(15))
-            digit = F.instr(F.lit("0123456789abcdef"), F.substring(part["digits"], k * 16 + right + 1, F.lit(1))) - 1
-            return F.shiftleft(right, 4).bitwiseOR(left.bitwiseXOR(digit))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), part["number"], one_round)
+def pseudonyms(key: str) -> Callable[[Column], Column]:
+    """Maps a column of plain addresses to their pseudonyms, each different address of a batch once."""
+    secret = sha256(key.encode()).hexdigest()
 
-    return F.array_join(F.transform(drawn, lambda p: permute(p).cast("string")), ".")
+    @F.arrow_udf("string")
+    def named(addresses: pa.Array) -> pa.Array:
+        coded = addresses.dictionary_encode()
+        return pa.array([pseudonym(a, secret) for a in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+    return named
 
 
 def release_flows(flows: DataFrame, key: str, cfg: FlowDefaults = DEFAULTS) -> DataFrame:
@@ -47,7 +57,8 @@ def release_flows(flows: DataFrame, key: str, cfg: FlowDefaults = DEFAULTS) -> D
     run; whoever has it can compute them, so it never goes to the output.
     """
     both = flows.where(F.col("src_ip").rlike(PLAIN_ADDRESS) & F.col("dst_ip").rlike(PLAIN_ADDRESS))
+    named = pseudonyms(key)
     sides = [c for side in ("src", "dst") for c in (
-        pseudonym(F.col(f"{side}_ip"), key).alias(f"{side}_anon"), F.col(f"{side}_port"),
+        named(F.col(f"{side}_ip")).alias(f"{side}_anon"), F.col(f"{side}_port"),
         is_monitored(f"{side}_ip", cfg.markers, cfg.match).alias(f"{side}_inner"))]
     return both.select("start_ts", "duration_ms", "protocol", *sides, "packets", "bytes")

@@ -4,8 +4,10 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from flowlens.operators import anonymise
 from flowlens.operators.anonymise import release_flows
 from flowlens.operators.connections import connection_records
 from flowlens.operators.reach import incident_reach
@@ -83,6 +85,13 @@ def test_pseudonyms_keep_shared_prefixes(spark):
     assert sum(found[0][ip] == found[1][ip] for ip in found[0]) < 5
 
 
+def test_an_address_is_encrypted_once_for_many_flows(monkeypatch):
+    made = []
+    monkeypatch.setattr(anonymise, "pseudonym", lambda address, secret: made.append(address) or address[::-1])
+    got = anonymise.pseudonyms("key").func(pa.array(["59.67.0.1", "8.8.4.4"] * 1000))
+    assert got.to_pylist() == ["1.0.76.95", "4.4.8.8"] * 1000 and sorted(made) == ["59.67.0.1", "8.8.4.4"]
+
+
 def test_archiving_again_changes_nothing_and_copies_only_raise_counts(spark):
     out = tempfile.mkdtemp(prefix="archive-")
     one = [flow(i * 600, 60, "59.67.0.1", "8.8.8.8", "a", flows) for i in range(10) for flows in (None, 1, 1)]
