@@ -64,3 +64,16 @@ def test_tasks_read_small_parts_of_the_tables(spark, sf_dir):
         assert spark.conf.get(name) == "1m"
     finally:
         spark.conf.unset(name)
+
+
+def test_stages_with_methods_too_long_to_compile_are_not_fused(spark, sf_dir):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(name)
+    try:
+        load_tables(spark, sf_dir)
+        assert int(spark.conf.get(name)) == 8000
+        spark.conf.set(name, 20_000)
+        load_tables(spark, sf_dir)
+        assert int(spark.conf.get(name)) == 20_000
+    finally:
+        spark.conf.unset(name)
