@@ -35,6 +35,14 @@ def test_large_sizes(spark, sizes, total, deviation):
     assert deviation is None or profile.fwd_std_bytes == pytest.approx(deviation, rel=1e-12)
 
 
+@pytest.mark.parametrize("sizes", [(1_999_999_999, 0, 7), (2_000_000_001, 1, 7), (2**40, 3, 2**39 + 1), (5, 5, 6)])
+def test_deviations_are_exact_on_both_sides_of_64_bits(spark, sizes):
+    rows = parsed(spark, *[LINE.format(s=i, duration="1.0", size=n) for i, n in enumerate(sizes)])
+    mean = sum(sizes) // len(sizes)
+    profile = host_minute_profile(valid_flows(rows)).where("ip = '59.67.1.1'").first()
+    assert profile.fwd_std_bytes == math.sqrt(sum((n - mean) ** 2 for n in sizes) // len(sizes))
+
+
 @pytest.mark.parametrize("text, size", [("0.9999999999 M", 1023), ("1.5 M", 1536), ("7\r", None), ("2.0 G", 2_097_152)])
 def test_quantities_are_truncated_and_whole(spark, text, size):
     line = LINE.format(s=0, duration="1.0", size=text).removesuffix(" 1")
