@@ -50,3 +50,10 @@ def test_the_dictionary_holds_whole_ranks_of_words(spark):
     assert secrets.frequent_words(ws, docs, 3) == {"a": 3, "b": 2}
     assert secrets.frequent_words(ws, docs, 9) == {"a": 3, "b": 2, "c": 1, "d": 1, "e": 1, "f": 1}
     assert secrets.frequent_words(ws, docs.limit(0)) == {}
+
+
+def test_all_findings_set_the_thresholds(spark):
+    findings = secrets.practice_findings(spark)
+    forest = secrets.learn(secrets.Workspace(spark, "test"), secrets.Judge({"name": 3, "note": 2}), findings)
+    # Spark takes a sample of the rows beyond this number.
+    assert max(10_000, forest.getMaxBins() ** 2) >= findings.count()
